@@ -1,0 +1,9 @@
+"""DuckDB SQL that states what some queries return, over the raw tables.
+
+Each statement reads the input tables as views named after them
+(``snapshot_files``, ``stream_messages``, ``video_catalog``,
+``search_hits``, ``search_terms``).  Tests run a query and its statement
+on the same folder and compare the rows.
+"""
+
+ORACLE_SQL: dict[str, str] = {}
