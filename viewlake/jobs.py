@@ -339,3 +339,91 @@ def duration_buckets(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_tags(spark: SparkSession, folder: str) -> DataFrame:
     return catalog_ops.top_tags(tables.video_catalog(spark, folder))
+
+
+# -- streaming views over the message table -------------------------------------
+#
+# The message table is read as a file stream and processed to the end with
+# an availableNow trigger; the result is read back from the sink.
+
+
+def _message_stream(spark: SparkSession, folder: str):
+    from viewlake.streaming.speed import message_stream
+
+    return message_stream(spark, tables.exact_glob(tables.table_path(folder, tables.STREAM_MESSAGES)))
+
+
+def _run_view(spark: SparkSession, name: str, start_fn, read_fn, folder: str, **kw) -> DataFrame:
+    from viewlake.streaming import runner
+
+    out = run_folder(spark, name)
+    q = start_fn(_message_stream(spark, folder), f"{out}/sink", f"{out}/checkpoint", available_now=True, **kw)
+    runner.run_to_end(q)
+    return read_fn(spark, f"{out}/sink")
+
+
+def sliding_window_views(spark: SparkSession, folder: str) -> DataFrame:
+    """Per video: messages and highest views in 10-minute windows sliding every minute."""
+    from viewlake.streaming import views
+
+    return _run_view(spark, "sliding_window_views", views.sliding_window_views, views.read_sliding_window_views, folder)
+
+
+def live_top_videos(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten videos with the highest view count seen in the stream."""
+    from viewlake.streaming import views
+
+    return _run_view(spark, "live_top_videos", views.video_leaders, views.read_live_top_videos, folder)
+
+
+def stream_channel_minute_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Per minute and channel: views, messages and distinct videos."""
+    from viewlake.streaming import views
+
+    return _run_view(
+        spark, "stream_channel_minute_totals", views.group_minute_totals, views.read_group_minute_totals, folder
+    )
+
+
+def stream_category_minute_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Per minute and catalogue category: views, messages and distinct videos."""
+    from viewlake.streaming import views
+
+    catalog = tables.video_catalog(spark, folder)
+    return _run_view(
+        spark,
+        "stream_category_minute_totals",
+        lambda s, sink, ck, **kw: views.group_minute_totals(s, sink, ck, group_col="category", catalog=catalog, **kw),
+        lambda sp, sink: views.read_group_minute_totals(sp, sink, "category"),
+        folder,
+    )
+
+
+def approx_active_videos_per_minute(spark: SparkSession, folder: str) -> DataFrame:
+    """HyperLogLog estimate of distinct videos per minute of the stream."""
+    from viewlake.streaming import views
+
+    return _run_view(
+        spark, "approx_active_videos_per_minute", views.active_videos_per_minute, views.read_active_videos, folder
+    )
+
+
+def dedupe_stream_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """The message stream with producer re-sends removed."""
+    from viewlake.streaming import views
+
+    return _run_view(spark, "dedupe_stream_messages", views.dedupe_messages, views.read_deduped, folder)
+
+
+def activity_bursts(spark: SparkSession, folder: str) -> DataFrame:
+    """Bursts of messages per video, split by five quiet minutes."""
+    from viewlake.streaming import views
+
+    return _run_view(spark, "activity_bursts", views.activity_bursts, views.read_bursts, folder)
+
+
+def stream_current_state(spark: SparkSession, folder: str) -> DataFrame:
+    """The newest reading of each video, upserted from the stream."""
+    from viewlake.streaming import views
+
+    return _run_view(spark, "stream_current_state", views.current_state, views.read_current_state, folder)
