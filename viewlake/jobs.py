@@ -427,3 +427,20 @@ def stream_current_state(spark: SparkSession, folder: str) -> DataFrame:
     from viewlake.streaming import views
 
     return _run_view(spark, "stream_current_state", views.current_state, views.read_current_state, folder)
+
+
+def harvest_snapshots(spark: SparkSession, folder: str, poll_epoch: int | None = None) -> DataFrame:
+    """One poll: top five catalogue videos per search term, written as one
+    snapshot file into a landing folder; returns the poll's rows."""
+    from viewlake.plans import harvest
+
+    out = run_folder(spark, "harvest_snapshots")
+    results, _ = harvest.harvest(
+        spark,
+        tables.search_terms(spark, folder),
+        tables.video_catalog(spark, folder),
+        f"{out}/landing",
+        f"{out}/results",
+        poll_epoch,
+    )
+    return results

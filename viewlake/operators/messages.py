@@ -141,9 +141,9 @@ def minute_totals(parsed: DataFrame) -> DataFrame:
     return flatten_window(windowed_totals(parsed)).select(*schemas.MINUTE_TOTALS_COLUMNS)
 
 
-def late_messages(messages: DataFrame, delay_seconds: int = 600, block_size: int = 1 << 20) -> DataFrame:
-    """Messages more than ``delay_seconds`` older than the newest message
-    at a lower offset of their partition.
+def partition_time_scan(messages: DataFrame, block_size: int = 1 << 20) -> DataFrame:
+    """Each message with ``max_before``: the newest timestamp at a lower
+    offset of its (topic, partition); null for a partition's first message.
 
     The running maximum is a distributed prefix scan, so one broker
     partition is never processed by one task: offsets are cut into blocks
@@ -151,9 +151,7 @@ def late_messages(messages: DataFrame, delay_seconds: int = 600, block_size: int
     gets the maximum of all earlier blocks (a small window over block
     maxima), and a window inside each block finishes the scan.
     """
-    m = messages.select("topic", "partition", "offset", "timestamp").withColumn(
-        "_block", F.floor(F.col("offset") / F.lit(block_size))
-    )
+    m = messages.withColumn("_block", F.floor(F.col("offset") / F.lit(block_size)))
     blocks = m.groupBy("topic", "partition", "_block").agg(F.max("timestamp").alias("_block_max"))
     earlier = F.max("_block_max").over(
         _w(["topic", "partition"], ["_block"]).rowsBetween(Window.unboundedPreceding, -1)
@@ -165,6 +163,15 @@ def late_messages(messages: DataFrame, delay_seconds: int = 600, block_size: int
     scanned = m.join(carry, ["topic", "partition", "_block"]).withColumn(
         "max_before", F.greatest(inside, F.col("_carry"))
     )
+    return scanned.drop("_block", "_carry")
+
+
+def late_messages(messages: DataFrame, delay_seconds: int = 600, block_size: int = 1 << 20) -> DataFrame:
+    """Messages more than ``delay_seconds`` older than the newest message
+    at a lower offset of their partition - the ones a watermark of that
+    delay would see as late.  Values are not parsed."""
+    cols = messages.select("topic", "partition", "offset", "timestamp")
+    scanned = partition_time_scan(cols, block_size)
     lag_us = F.unix_micros("max_before") - F.unix_micros("timestamp")
     return scanned.where(lag_us > F.lit(delay_seconds * 1_000_000)).select(
         "topic",
