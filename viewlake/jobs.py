@@ -444,3 +444,24 @@ def harvest_snapshots(spark: SparkSession, folder: str, poll_epoch: int | None =
         poll_epoch,
     )
     return results
+
+
+# -- models ---------------------------------------------------------------------
+
+
+def engagement_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Segments of videos by views growth, like rate and comment rate."""
+    from viewlake.operators import models
+
+    return models.engagement_clusters(_silver(spark, folder))
+
+
+def viral_video_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    """Viral-video scores from early readings, by a model trained on the
+    history and checked on held-out videos."""
+    from viewlake.operators import models
+
+    out = run_folder(spark, "viral_video_classifier")
+    silver = sinks.write_table(_silver(spark, folder), f"{out}/silver")
+    scores, _ = models.viral_video_classifier(silver, _parsed(spark, folder))
+    return sinks.write_table(scores, f"{out}/scores")
