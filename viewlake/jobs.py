@@ -350,7 +350,8 @@ def top_tags(spark: SparkSession, folder: str) -> DataFrame:
 def _message_stream(spark: SparkSession, folder: str):
     from viewlake.streaming.speed import message_stream
 
-    return message_stream(spark, tables.exact_glob(tables.table_path(folder, tables.STREAM_MESSAGES)))
+    path = tables.exact_glob(tables.table_path(folder, tables.STREAM_MESSAGES))
+    return message_stream(spark, path, parallelism=spark.sparkContext.defaultParallelism)
 
 
 def _run_view(spark: SparkSession, name: str, start_fn, read_fn, folder: str, **kw) -> DataFrame:

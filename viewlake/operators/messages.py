@@ -33,9 +33,20 @@ def readings(messages: DataFrame) -> DataFrame:
     Columns: topic, partition, offset, video_id, title, channel_title,
     category, view_count, like_count, comment_count (nullable),
     event_time.
+
+    The record is parsed once per message: the struct comes out of a
+    one-element generator, so the optimizer cannot split it into one
+    parse per field or repeat it in a pushed-down filter.
     """
-    r = parsed_record(_decoded())
-    return messages.select(
+    once = messages.select(
+        "topic",
+        "partition",
+        "offset",
+        "timestamp",
+        F.explode(F.array(parsed_record(_decoded()))).alias("_r"),
+    )
+    r = F.col("_r")
+    return once.select(
         "topic",
         "partition",
         "offset",
@@ -77,30 +88,38 @@ MALFORMED = "malformed_json"
 MISSING_ID = "missing_id"
 
 
-def message_status(value: Column | str = "value") -> Column:
+def _checked(value: Column) -> Column:
+    text = value.cast("string")
+    return F.struct(
+        (F.is_valid_utf8(text) & is_json_object(text)).alias("one_object"),
+        F.from_json(text, _CHECKED, {"columnNameOfCorruptRecord": _CORRUPT}).alias("c"),
+    )
+
+
+def message_status(value: Column, checked: Column) -> Column:
     """``good``, ``malformed_json`` or ``missing_id`` for a raw value.
 
     missing_id: the value is null or empty, or is one JSON object without
     an ``id`` (names are case-sensitive).  malformed_json: the value is
     not valid UTF-8 holding exactly one JSON object, or ``snippet`` or
-    ``statistics`` is present and not an object.
+    ``statistics`` is present and not an object (the typed parse flags the
+    record as corrupt).  ``checked`` is the struct built by ``_checked``.
     """
-    v = F.col(value) if isinstance(value, str) else value
-    text = v.cast("string")
-    one_object = F.is_valid_utf8(text) & is_json_object(text)
-    checked = F.from_json(text, _CHECKED, {"columnNameOfCorruptRecord": _CORRUPT})
+    one_object = checked["one_object"]
+    c = checked["c"]
     return (
-        F.when(v.isNull() | (F.length(v) == 0), F.lit(MISSING_ID))
-        .when(one_object & checked["id"].isNull(), F.lit(MISSING_ID))
+        F.when(value.isNull() | (F.length(value) == 0), F.lit(MISSING_ID))
+        .when(one_object & c["id"].isNull(), F.lit(MISSING_ID))
         .when(~one_object, F.lit(MALFORMED))
-        .when(checked[_CORRUPT].isNotNull(), F.lit(MALFORMED))
+        .when(c[_CORRUPT].isNotNull(), F.lit(MALFORMED))
         .otherwise(F.lit(GOOD))
     )
 
 
 def label_messages(messages: DataFrame) -> DataFrame:
-    """Every message with its validation ``status``."""
-    return messages.withColumn("status", message_status("value"))
+    """Every message with its validation ``status`` (one parse each)."""
+    once = messages.select("*", F.explode(F.array(_checked(F.col("value")))).alias("_chk"))
+    return once.withColumn("status", message_status(F.col("value"), F.col("_chk"))).drop("_chk")
 
 
 def minute_window(time_col: str = "event_time", duration: str = "1 minute") -> Column:

@@ -19,7 +19,11 @@ from pyspark.sql import functions as F
 
 def _first_last(silver: DataFrame) -> DataFrame:
     """Per video: first and last observed day with their readings."""
-    real = silver.where(F.col("snapshot_date").isNotNull() & ~F.array_contains("imputed", "view_count"))
+    real = silver.where(
+        F.col("snapshot_date").isNotNull()
+        & ~F.array_contains("imputed", "view_count")
+        & (F.col("view_count") >= 0)
+    )
     reading = F.struct("snapshot_date", "view_count", "like_count", "comment_count", "imputed", "snapshot_ts", "published_at")
     return real.groupBy("video_id").agg(
         F.min(reading).alias("first"),
@@ -114,7 +118,7 @@ def viral_video_classifier(silver: DataFrame, parsed_messages: DataFrame) -> tup
     feats = early_features(silver, parsed_messages)
     labelled = holdout_split(viral_labels(feats))
     train = labelled.where(F.col("split") == "train")
-    assembler = VectorAssembler(inputCols=FEATURES, outputCol="_raw")
+    assembler = VectorAssembler(inputCols=FEATURES, outputCol="_raw", handleInvalid="skip")
     scaler = StandardScaler(inputCol="_raw", outputCol="_features", withMean=True, withStd=True)
     lr = LogisticRegression(featuresCol="_features", labelCol="label", maxIter=50, regParam=0.01)
     model = Pipeline(stages=[assembler, scaler, lr]).fit(train)

@@ -33,14 +33,31 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread a scan over the cluster when it comes in too few pieces.
+
+    A table stored as one file with one row group is read by one task, and
+    the per-row JSON parsing that follows would run on one core.  Below
+    ``min_partitions`` (the cluster's default parallelism) the rows are
+    dealt round-robin; a scan that is already split - any table of real
+    size - is returned as it is, with no shuffle.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
+
+
 def snapshot_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Landed snapshot files: ``file_name, landed_at, size_bytes, content``."""
-    return read_table(spark, folder, SNAPSHOT_FILES)
+    """Landed snapshot files: ``file_name, landed_at, size_bytes, content``,
+    spread over the cluster for parsing."""
+    return spread(read_table(spark, folder, SNAPSHOT_FILES))
 
 
 def stream_messages(spark: SparkSession, folder: str) -> DataFrame:
-    """Broker records: ``key, value, topic, partition, offset, timestamp``."""
-    return read_table(spark, folder, STREAM_MESSAGES)
+    """Broker records: ``key, value, topic, partition, offset, timestamp``,
+    spread over the cluster for parsing."""
+    return spread(read_table(spark, folder, STREAM_MESSAGES))
 
 
 def video_catalog(spark: SparkSession, folder: str) -> DataFrame:
