@@ -56,6 +56,8 @@ def write_snapshot(spark: SparkSession, content: str, folder: str, poll_epoch: i
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    # No checksum sidecar next to the file: the landing folder holds snapshots only.
+    fs.setWriteChecksum(False)
     out = fs.create(hpath, True)
     try:
         out.write(bytearray(content.encode("utf-8")))
