@@ -27,11 +27,14 @@ def duration_buckets(catalog: DataFrame) -> DataFrame:
     )
 
 
+def _normalise_tag(t):
+    # Trim white space of any kind (Unicode classes), then lower-case.
+    return F.lower(F.regexp_replace(t, r"(?U)^\s+|\s+$", ""))
+
+
 def video_tags(catalog: DataFrame) -> DataFrame:
     """``video_id, tag, views``: each video's distinct normalised tags."""
-    tags = F.array_distinct(
-        F.filter(F.transform(F.col("snippet.tags"), lambda t: F.lower(F.trim(t))), lambda t: t != "")
-    )
+    tags = F.array_distinct(F.filter(F.transform(F.col("snippet.tags"), _normalise_tag), lambda t: t != ""))
     views = F.coalesce(parse_count(F.col("statistics.viewCount")), F.lit(0))
     return catalog.select(F.col("id").alias("video_id"), views.alias("views"), F.explode(tags).alias("tag"))
 
