@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from viewlake.operators import bronze as bronze_ops
 from viewlake.operators import catalog as catalog_ops
 from viewlake.operators import history, messages, quality, reports, search
-from viewlake.operators.silver import current_readings, daily_silver, gold_from_current
+from viewlake.operators.silver import current_from_bronze, daily_silver, gold_from_current
 from viewlake.plans import medallion
 from viewlake.session import run_folder
 from viewlake.sources import sinks, tables
@@ -42,7 +42,7 @@ def _silver(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _current(spark: SparkSession, folder: str) -> DataFrame:
-    return current_readings(_silver(spark, folder))
+    return current_from_bronze(_bronze(spark, folder))
 
 
 def _gold(spark: SparkSession, folder: str) -> DataFrame:

@@ -170,7 +170,7 @@ def partition_time_scan(messages: DataFrame, block_size: int = 1 << 20) -> DataF
     gets the maximum of all earlier blocks (a small window over block
     maxima), and a window inside each block finishes the scan.
     """
-    m = messages.withColumn("_block", F.floor(F.col("offset") / F.lit(block_size)))
+    m = messages.withColumn("_block", F.expr(f"offset div {int(block_size)}"))
     blocks = m.groupBy("topic", "partition", "_block").agg(F.max("timestamp").alias("_block_max"))
     earlier = F.max("_block_max").over(
         _w(["topic", "partition"], ["_block"]).rowsBetween(Window.unboundedPreceding, -1)

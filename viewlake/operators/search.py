@@ -67,6 +67,15 @@ def _indexed_matches(terms: DataFrame, titles: DataFrame) -> DataFrame:
     return long_hits.select(*cols).unionByName(short_hits.select(*cols))
 
 
+def combine_results(*frames: DataFrame) -> DataFrame:
+    """Concatenate per-term results, keeping duplicates: a video found by
+    two terms appears twice."""
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f, allowMissingColumns=True)
+    return out
+
+
 def top_videos_per_term(matches: DataFrame, catalog: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` most viewed matches of each term (nulls last, ties by id)."""
     details = catalog_titles(catalog).select("video_id", "channel_title", "view_count")

@@ -118,6 +118,34 @@ def current_readings(silver: DataFrame) -> DataFrame:
     return pick_best(silver, ["video_id"], payload)
 
 
+def current_from_bronze(bronze: DataFrame, ingestion_time: Column | None = None) -> DataFrame:
+    """``current_readings(daily_silver(bronze))`` in one aggregation.
+
+    The silver row of a day is the maximum of that day's readings and the
+    gold row is the maximum of a video's silver rows, both under the same
+    order; a maximum of maxima is the maximum over all readings, so the
+    daily step (and its shuffle) can be skipped when only current totals
+    are needed.
+    """
+    stamp = ingestion_time if ingestion_time is not None else F.current_timestamp()
+    payload = tuple(c for c in _SILVER_PAYLOAD) + ("snapshot_date",)
+    best = pick_best(observations(bronze), ["video_id"], payload)
+    return best.withColumn("ingestion_timestamp", stamp).select(
+        "video_id",
+        "title",
+        "channel_title",
+        "category",
+        "view_count",
+        "like_count",
+        "comment_count",
+        "published_at",
+        "snapshot_ts",
+        "snapshot_date",
+        "imputed",
+        "ingestion_timestamp",
+    )
+
+
 def gold_from_current(current: DataFrame, updated_at: Column | None = None) -> DataFrame:
     """Serving columns: renamed counters and the write time."""
     stamp = updated_at if updated_at is not None else F.current_timestamp()

@@ -14,8 +14,14 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# Settings the jobs are tuned for.  Shuffle partitions are set high and
+# adaptive execution merges small ones (advisory size) and splits skewed
+# ones, so the same jobs fit a laptop and a 1000-executor cluster.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
+    "spark.sql.shuffle.partitions": "2000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+    "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",

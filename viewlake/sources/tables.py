@@ -42,10 +42,13 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     dealt round-robin; a scan that is already split - any table of real
     size - is returned as it is, with no shuffle.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    try:
+        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+        pieces = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the scan as it is.
         return df
-    return df.repartition(target)
+    return df if pieces >= target else df.repartition(target)
 
 
 def snapshot_files(spark: SparkSession, folder: str) -> DataFrame:
