@@ -46,30 +46,40 @@ def start_incremental_silver(
     """
 
     def process(batch: DataFrame, batch_id: int) -> None:
+        # The batch feeds two writes and a date list: read its files once.
         files = _with_date(batch.select("file_name", "landed_at", "content")).withColumn(
             "batch_id", F.lit(batch_id).cast("long")
-        )
-        (
-            files.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("snapshot_date", "batch_id")
-            .parquet(archive_path)
-        )
-        touched = [r[0] for r in files.select("snapshot_date").distinct().collect()]
-        if not touched:
-            return
-        dated = [d for d in touched if d is not None]
-        cond = F.col("snapshot_date").isin(dated) if dated else F.lit(False)
-        if len(dated) < len(touched):
-            cond = cond | F.col("snapshot_date").isNull()
-        archived = spark.read.parquet(archive_path).where(cond).dropDuplicates(["file_name"])
-        silver = daily_silver(bronze_records(archived.select("file_name", "landed_at", "content")))
-        sinks.write_silver(silver, silver_path)
+        ).persist()
+        try:
+            _incremental_batch(spark, files, silver_path, archive_path)
+        finally:
+            files.unpersist()
 
     stream = watch_landing(spark, landing, max_files_per_trigger)
     return runner.start(stream, process, checkpoint, output_mode="append", trigger=trigger, available_now=available_now)
 
 
+def _incremental_batch(spark: SparkSession, files: DataFrame, silver_path: str, archive_path: str) -> None:
+    """Archive one micro-batch's files, then rebuild the dates they touch."""
+    (
+        files.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("snapshot_date", "batch_id")
+        .parquet(archive_path)
+    )
+    # Dates of one micro-batch: at most its files' count.
+    touched = [r[0] for r in files.select("snapshot_date").distinct().collect()]
+    if not touched:
+        return
+    dated = [d for d in touched if d is not None]
+    cond = F.col("snapshot_date").isin(dated) if dated else F.lit(False)
+    if len(dated) < len(touched):
+        cond = cond | F.col("snapshot_date").isNull()
+    archived = spark.read.parquet(archive_path).where(cond).dropDuplicates(["file_name"])
+    silver = daily_silver(bronze_records(archived.select("file_name", "landed_at", "content")))
+    sinks.write_silver(silver, silver_path)
+
+
 def start_routing(
     spark: SparkSession,
     landing: str,
@@ -91,14 +101,20 @@ def start_routing(
     """
 
     def route(batch: DataFrame, batch_id: int) -> None:
-        files = batch.select("file_name", "landed_at", "content").withColumn("batch_id", F.lit(batch_id).cast("long"))
-        sinks.append_partitioned(files, archive_path, "batch_id")
-        records = raw_elements(files).select(
-            "file_name", "position", F.col("element").alias("record"), F.lit(batch_id).cast("long").alias("batch_id")
-        )
-        sinks.append_partitioned(records, messages_path, "batch_id")
-        if publish is not None:
-            publish(records.drop("batch_id"))
+        # The batch feeds two or three sinks: read its files once.
+        files = batch.select("file_name", "landed_at", "content").withColumn(
+            "batch_id", F.lit(batch_id).cast("long")
+        ).persist()
+        try:
+            sinks.append_partitioned(files, archive_path, "batch_id")
+            records = raw_elements(files).select(
+                "file_name", "position", F.col("element").alias("record"), F.lit(batch_id).cast("long").alias("batch_id")
+            )
+            sinks.append_partitioned(records, messages_path, "batch_id")
+            if publish is not None:
+                publish(records.drop("batch_id"))
+        finally:
+            files.unpersist()
 
     stream = watch_landing(spark, landing, max_files_per_trigger)
     return runner.start(stream, route, checkpoint, output_mode="append", trigger=trigger, available_now=available_now)
