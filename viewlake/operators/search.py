@@ -2,9 +2,8 @@
 search hits relate terms and videos.
 
 Term matching is a substring test, a theta join.  The term list is small
-and its size is checked before it is broadcast; beyond the limit, terms of
-three or more characters are matched through an equi-join on their first
-trigram, which needs no broadcast.
+and its size is checked before it is broadcast; beyond the limit, terms
+are matched through equi-joins on n-grams, which need no broadcast.
 """
 
 from __future__ import annotations
@@ -31,10 +30,12 @@ def _contains(title: Column, term: Column) -> Column:
     return F.contains(F.lower(title), F.lower(term))
 
 
-def _trigrams(s: Column) -> Column:
+def _grams(s: Column, k: int) -> Column:
+    """The distinct substrings of length ``k`` of a string (empty if shorter)."""
     n = F.length(s)
-    idx = F.sequence(F.lit(1), F.greatest(n - 2, F.lit(1)))
-    return F.array_distinct(F.transform(idx, lambda i: F.substring(s, i, 3)))
+    idx = F.sequence(F.lit(1), n - (k - 1))
+    grams = F.array_distinct(F.transform(idx, lambda i: F.substring(s, i, k)))
+    return F.when(n >= k, grams).otherwise(F.array().cast("array<string>"))
 
 
 def term_matches(terms: DataFrame, catalog: DataFrame, broadcast_limit: int = BROADCAST_TERMS_LIMIT) -> DataFrame:
@@ -52,17 +53,30 @@ def term_matches(terms: DataFrame, catalog: DataFrame, broadcast_limit: int = BR
 
 
 def _indexed_matches(terms: DataFrame, titles: DataFrame) -> DataFrame:
-    # Long terms: equi-join on the term's first trigram, then the exact test.
-    low = F.lower(F.col("term"))
-    long_terms = terms.where(F.length("term") >= 3).withColumn("_g", F.substring(low, 1, 3))
-    title_grams = titles.select("*", F.explode(_trigrams(F.lower("title"))).alias("_g"))
-    long_hits = title_grams.join(long_terms, "_g").where(_contains(F.col("title"), F.col("term")))
-    # Short terms: at most a few thousand distinct texts of one or two
-    # characters, so the distinct texts are broadcast.
-    short = terms.where(F.length("term") < 3)
-    short_texts = short.select("term").distinct()
-    short_pairs = titles.join(F.broadcast(short_texts), _contains(F.col("title"), F.col("term")))
-    short_hits = short_pairs.join(short, "term")
+    """Term matching as equi-joins, for term lists too large to broadcast.
+
+    A term of three or more characters can only match titles holding each
+    of its trigrams, so it is joined to titles on its rarest trigram (the
+    one fewest titles hold), then tested exactly.  A term of up to two
+    characters is joined on equality with the titles' substrings of its
+    length; the empty term matches every title.  No candidate is dropped.
+    """
+    low_title = F.lower(F.col("title"))
+    low_term = F.lower(F.col("term"))
+    title_grams = titles.select("video_id", "title", F.explode(_grams(low_title, 3)).alias("_g"))
+    frequency = title_grams.groupBy("_g").agg(F.count(F.lit(1)).alias("_df"))
+    long_terms = terms.where(F.length("term") >= 3)
+    term_grams = long_terms.select("term_id", "term", F.explode(_grams(low_term, 3)).alias("_g"))
+    rarest = (
+        term_grams.join(frequency, "_g", "left")
+        .groupBy("term_id", "term")
+        .agg(F.min(F.struct(F.coalesce("_df", F.lit(0)).alias("_df"), "_g"))["_g"].alias("_g"))
+    )
+    long_hits = title_grams.join(rarest, "_g").where(_contains(F.col("title"), F.col("term")))
+    short_terms = terms.where(F.length("term") < 3).withColumn("_g", low_term)
+    pieces = F.concat(F.array(F.lit("")), _grams(low_title, 1), _grams(low_title, 2))
+    title_pieces = titles.select("video_id", "title", F.explode(F.array_distinct(pieces)).alias("_g"))
+    short_hits = title_pieces.join(short_terms, "_g")
     cols = ["term_id", "term", "video_id", "title"]
     return long_hits.select(*cols).unionByName(short_hits.select(*cols))
 
@@ -167,7 +181,7 @@ def term_overlap_pairs(hits: DataFrame) -> DataFrame:
     )
 
 
-def term_video_components(hits: DataFrame, checkpoint: bool = True, max_rounds: int = 1000) -> DataFrame:
+def term_video_components(hits: DataFrame, checkpoint: bool = True) -> DataFrame:
     """Connected groups of terms linked through the videos they found.
 
     Label propagation on the bipartite term-video graph: every node starts
@@ -185,7 +199,9 @@ def term_video_components(hits: DataFrame, checkpoint: bool = True, max_rounds:
         shared_root(spark)
         edges = edges.checkpoint()
     labels = edges.select("term_id").distinct().withColumn("label", F.col("term_id"))
-    for _ in range(max_rounds):
+    while True:
+        # Labels only decrease, so the loop ends after at most the graph's
+        # diameter rounds.
         video_label = edges.join(labels, "term_id").groupBy("video_id").agg(F.min("label").alias("vlabel"))
         new_labels = (
             edges.join(video_label, "video_id")
