@@ -207,6 +207,7 @@ def test_clusters_assign_each_video_once(spark):
 
 
 def test_jdbc_options_keep_table_definition():
+    # Made-up address and user for the test; nothing connects to them.
     target = sinks.JdbcTarget("jdbc:postgresql://db:5432/lake", "gold.daily_stats", {"user": "u"})
     opts = sinks.jdbc_write_options(target, True)
     assert opts["truncate"] == "true" and opts["dbtable"] == "gold.daily_stats" and opts["user"] == "u"
