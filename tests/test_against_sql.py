@@ -37,6 +37,7 @@ CASES = {
     "top_channels_per_day": jobs_sql.TOP_CHANNELS_PER_DAY,
     "channel_week_over_week": jobs_sql.CHANNEL_WEEK_OVER_WEEK,
     "category_daily_share": jobs_sql.CATEGORY_DAILY_SHARE,
+    "channel_engagement_trend": jobs_sql.CHANNEL_ENGAGEMENT_TREND,
     "view_growth_fit": jobs_sql.VIEW_GROWTH_FIT,
     "video_observation_span": jobs_sql.VIDEO_OBSERVATION_SPAN,
     "counter_regressions": jobs_sql.COUNTER_REGRESSIONS,

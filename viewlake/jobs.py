@@ -220,6 +220,11 @@ def channel_week_over_week(spark: SparkSession, folder: str) -> DataFrame:
     return reports.channel_week_over_week(reports.video_daily_gains(_silver(spark, folder)))
 
 
+def channel_engagement_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekly pooled engagement rate per channel, with the week-on-week change."""
+    return reports.channel_engagement_trend(_silver(spark, folder))
+
+
 def category_daily_share(spark: SparkSession, folder: str) -> DataFrame:
     return reports.category_daily_share(_silver(spark, folder))
 

@@ -735,3 +735,25 @@ numbered AS (
               count(*) AS messages, max(view_count) - min(view_count) AS views_gained
        FROM numbered GROUP BY video_id, burst""",
 )
+
+CHANNEL_ENGAGEMENT_TREND = _with(
+    SILVER_CTE
+    + f""",
+weekly_rows AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, CAST(date_trunc('week', snapshot_date) AS DATE) AS week_start,
+           row_number() OVER (PARTITION BY video_id, date_trunc('week', snapshot_date) ORDER BY {BEST_ORDER}) AS rn
+    FROM silver WHERE snapshot_date IS NOT NULL) WHERE rn = 1
+),
+weekly AS (
+  SELECT channel_title, week_start, count(*) AS videos, CAST(sum(view_count) AS BIGINT) AS total_views,
+         CASE WHEN sum(view_count) FILTER (WHERE len(imputed) = 0) <> 0
+              THEN sum(like_count + comment_count) FILTER (WHERE len(imputed) = 0)
+                   / sum(view_count) FILTER (WHERE len(imputed) = 0) END AS engagement_rate
+  FROM weekly_rows GROUP BY ALL
+)""",
+    """SELECT a.channel_title, a.week_start, a.videos, a.total_views, a.engagement_rate,
+              b.engagement_rate AS prev_engagement_rate, a.engagement_rate - b.engagement_rate AS change
+       FROM weekly a LEFT JOIN weekly b
+         ON a.channel_title IS NOT DISTINCT FROM b.channel_title AND b.week_start = a.week_start - 7""",
+)

@@ -312,6 +312,46 @@ def channel_week_over_week(gains: DataFrame) -> DataFrame:
     )
 
 
+def channel_engagement_trend(silver: DataFrame) -> DataFrame:
+    """Weekly pooled engagement rate per channel and its change.
+
+    Each video counts once per week (Monday start) with its newest silver
+    row of that week, under the channel named on that row.  The pooled
+    rate is (likes + comments) / views over those rows with no filled-in
+    counter; null when that view sum is 0.  ``change`` is the difference
+    from the channel's rate in the previous week, null without one.
+    """
+    from viewlake.operators.silver import pick_best
+
+    dated = silver.where(F.col("snapshot_date").isNotNull()).withColumn("week_start", week_start("snapshot_date"))
+    payload = ("channel_title", "view_count", "like_count", "comment_count", "imputed", "snapshot_ts", "title", "category", "published_at")
+    latest = pick_best(dated, ["video_id", "week_start"], payload)
+    clean = F.size("imputed") == 0
+    weekly = latest.groupBy("channel_title", "week_start").agg(
+        F.count(F.lit(1)).alias("videos"),
+        F.sum("view_count").alias("total_views"),
+        F.sum(F.when(clean, F.col("like_count") + F.col("comment_count"))).alias("_eng"),
+        F.sum(F.when(clean, F.col("view_count"))).alias("_views"),
+    ).withColumn("engagement_rate", F.when(F.col("_views") != 0, F.col("_eng") / F.col("_views")))
+    prev = weekly.select(
+        F.col("channel_title").alias("_ch"),
+        F.date_add("week_start", 7).alias("_wk"),
+        F.col("engagement_rate").alias("prev_engagement_rate"),
+    )
+    joined = weekly.join(
+        prev, weekly["channel_title"].eqNullSafe(prev["_ch"]) & (weekly["week_start"] == prev["_wk"]), "left"
+    )
+    return joined.select(
+        "channel_title",
+        "week_start",
+        "videos",
+        "total_views",
+        "engagement_rate",
+        "prev_engagement_rate",
+        (F.col("engagement_rate") - F.col("prev_engagement_rate")).alias("change"),
+    )
+
+
 def category_daily_share(silver: DataFrame) -> DataFrame:
     """Each category's share of the day's observed views."""
     per_cat = silver.groupBy("snapshot_date", "category").agg(F.sum("view_count").alias("views"))
