@@ -71,15 +71,16 @@ def parse_messages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def split_malformed_messages(spark: SparkSession, folder: str) -> DataFrame:
-    """Label every message good, malformed_json or missing_id; rejects are
-    written with their raw value to a quarantine table."""
+    """Label every message good, malformed_json or missing_id.
+
+    Messages are written once, with their raw value, partitioned by
+    status: the ``status=good`` partition is what passes on to parsing,
+    the others are the quarantine.  Returns the labels.
+    """
     labelled = messages.label_messages(tables.stream_messages(spark, folder))
     out = run_folder(spark, "message_quarantine")
-    labelled.where(F.col("status") != messages.GOOD).select(
-        "topic", "partition", "offset", "key", "value", "timestamp", "status"
-    ).write.mode("overwrite").parquet(f"{out}/quarantine")
-    written = sinks.write_table(labelled.select("topic", "partition", "offset", "status"), f"{out}/labels")
-    return written
+    split = messages.write_split(labelled, f"{out}/messages")
+    return split.select("topic", "partition", "offset", "status")
 
 
 def quarantine_bad_records(spark: SparkSession, folder: str) -> DataFrame:

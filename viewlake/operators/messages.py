@@ -122,6 +122,21 @@ def label_messages(messages: DataFrame) -> DataFrame:
     return once.withColumn("status", message_status(F.col("value"), F.col("_chk"))).drop("_chk")
 
 
+def write_split(labelled: DataFrame, path: str) -> DataFrame:
+    """Write labelled messages partitioned by ``status`` and read them back.
+
+    ``status=good`` holds the messages passed on; ``malformed_json`` and
+    ``missing_id`` are the quarantine, raw values kept for inspection.
+    """
+    labelled.write.mode("overwrite").partitionBy("status").parquet(path)
+    return labelled.sparkSession.read.parquet(path)
+
+
+def read_quarantine(spark, path: str) -> DataFrame:
+    """The rejected messages of a split written by :func:`write_split`."""
+    return spark.read.parquet(path).where(F.col("status") != GOOD)
+
+
 def minute_window(time_col: str = "event_time", duration: str = "1 minute") -> Column:
     """Epoch-aligned tumbling ``[start, end)`` buckets."""
     return F.window(time_col, duration)
