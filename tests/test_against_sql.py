@@ -38,6 +38,7 @@ CASES = {
     "channel_week_over_week": jobs_sql.CHANNEL_WEEK_OVER_WEEK,
     "category_daily_share": jobs_sql.CATEGORY_DAILY_SHARE,
     "channel_engagement_trend": jobs_sql.CHANNEL_ENGAGEMENT_TREND,
+    "category_velocity_leaders": jobs_sql.CATEGORY_VELOCITY_LEADERS,
     "view_growth_fit": jobs_sql.VIEW_GROWTH_FIT,
     "video_observation_span": jobs_sql.VIDEO_OBSERVATION_SPAN,
     "counter_regressions": jobs_sql.COUNTER_REGRESSIONS,

@@ -187,6 +187,11 @@ def view_velocity(spark: SparkSession, folder: str) -> DataFrame:
     return reports.view_velocity(_current(spark, folder))
 
 
+def category_velocity_leaders(spark: SparkSession, folder: str) -> DataFrame:
+    """Per category, the five videos of at most 30 days gaining views fastest."""
+    return reports.category_velocity_leaders(_current(spark, folder))
+
+
 def approx_view_percentiles_by_category(spark: SparkSession, folder: str) -> DataFrame:
     from viewlake.operators import approx
 

@@ -757,3 +757,17 @@ weekly AS (
        FROM weekly a LEFT JOIN weekly b
          ON a.channel_title IS NOT DISTINCT FROM b.channel_title AND b.week_start = a.week_start - 7""",
 )
+
+CATEGORY_VELOCITY_LEADERS = _with(
+    SILVER_CTE
+    + """,
+aged AS (
+  SELECT category, video_id, title, view_count AS total_views,
+         (epoch_us(snapshot_ts) - epoch_us(published_at)) / 86400000000.0 AS age_days
+  FROM current WHERE category IS NOT NULL
+)""",
+    """SELECT category, rank, video_id, title, total_views, age_days, views_per_day FROM (
+         SELECT *, total_views / age_days AS views_per_day,
+                CAST(row_number() OVER (PARTITION BY category ORDER BY total_views / age_days DESC, video_id) AS INTEGER) AS rank
+         FROM aged WHERE age_days > 0 AND age_days <= 30) WHERE rank <= 5""",
+)

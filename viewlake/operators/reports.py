@@ -180,6 +180,25 @@ def view_velocity(current: DataFrame) -> DataFrame:
     )
 
 
+def category_velocity_leaders(current: DataFrame, k: int = 5, max_age_days: float = 30.0) -> DataFrame:
+    """Per category, the ``k`` recently published videos gaining views
+    fastest: views per day since publication at the newest reading, among
+    videos at most ``max_age_days`` old then (and older than zero); ties by
+    video id.  Videos without a category or publish time are left out."""
+    micros = F.unix_micros("snapshot_ts") - F.unix_micros("published_at")
+    age = micros / F.lit(86_400_000_000.0)
+    scored = current.where(F.col("category").isNotNull()).select(
+        "category",
+        "video_id",
+        "title",
+        F.col("view_count").alias("total_views"),
+        age.alias("age_days"),
+    ).where((F.col("age_days") > 0) & (F.col("age_days") <= max_age_days))
+    scored = scored.withColumn("views_per_day", F.col("total_views") / F.col("age_days"))
+    ranked = ranked_per_group(scored, ["category"], k, [F.col("views_per_day").desc(), F.col("video_id").asc()])
+    return ranked.select("category", "rank", "video_id", "title", "total_views", "age_days", "views_per_day")
+
+
 # -- daily history ----------------------------------------------------------
 
 
