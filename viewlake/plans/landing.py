@@ -16,7 +16,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from viewlake.functions import epoch_from_name, utc_date
 from viewlake.operators.bronze import bronze_records, raw_elements
-from viewlake.operators.silver import daily_silver
+from viewlake import schemas
+from viewlake.operators.silver import observations, pick_best
 from viewlake.session import exists
 from viewlake.sources import sinks
 from viewlake.sources.landing import watch_landing
@@ -40,9 +41,9 @@ def start_incremental_silver(
     """Keep silver current as snapshot files land.
 
     Each micro-batch archives its files (partitioned by snapshot date and
-    batch id), then recomputes silver for the snapshot dates it touched
-    from every archived file of those dates, and overwrites just those
-    date partitions.  A file that lands late thus corrects its day.
+    batch id, for reprocessing), merges their readings into the silver rows
+    of the snapshot dates they touch, and overwrites just those date
+    partitions.  A file that lands late thus corrects its day.
     """
 
     def process(batch: DataFrame, batch_id: int) -> None:
@@ -60,7 +61,16 @@ def start_incremental_silver(
 
 
 def _incremental_batch(spark: SparkSession, files: DataFrame, silver_path: str, archive_path: str) -> None:
-    """Archive one micro-batch's files, then rebuild the dates they touch."""
+    """Archive one micro-batch's files, then merge their readings into the
+    silver rows of the dates they touch.
+
+    A silver row is the best reading of its video and day under one total
+    order, and the best of a union is the best of the parts' bests, so
+    merging the stored rows of a date with the new readings gives what
+    rebuilding the date from all its files would.  The work per
+    micro-batch is its own files plus one stored row per video and touched
+    date, however many files those dates already hold.
+    """
     (
         files.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -75,9 +85,17 @@ def _incremental_batch(spark: SparkSession, files: DataFrame, silver_path: str,
     cond = F.col("snapshot_date").isin(dated) if dated else F.lit(False)
     if len(dated) < len(touched):
         cond = cond | F.col("snapshot_date").isNull()
-    archived = spark.read.parquet(archive_path).where(cond).dropDuplicates(["file_name"])
-    silver = daily_silver(bronze_records(archived.select("file_name", "landed_at", "content")))
-    sinks.write_silver(silver, silver_path)
+    keep = [c for c in schemas.SILVER_COLUMNS if c != "ingestion_timestamp"]
+    incoming = observations(bronze_records(files.select("file_name", "landed_at", "content"))).select(*keep)
+    stored = sinks.read_silver(spark, silver_path).where(cond).select(*keep)
+    payload = tuple(c for c in keep if c not in ("video_id", "snapshot_date"))
+    merged = pick_best(stored.unionByName(incoming), ["video_id", "snapshot_date"], payload).withColumn(
+        "ingestion_timestamp", F.current_timestamp()
+    ).select(*schemas.SILVER_COLUMNS)
+    # Materialise before overwriting the date partitions it was read from.
+    staged = f"{silver_path}__staging"
+    merged.write.mode("overwrite").parquet(staged)
+    sinks.write_silver(spark.read.parquet(staged), silver_path)
 
 
 def start_routing(
