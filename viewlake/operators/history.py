@@ -14,9 +14,6 @@ from viewlake.functions import epoch_from_name
 from viewlake.operators.bronze import parsed_records
 from viewlake.operators.silver import observations, pick_best
 
-_FOREVER = Window.unboundedPreceding
-
-
 def observation_span(bronze: DataFrame) -> DataFrame:
     """First and last sighting, snapshot and record counts, distinct titles."""
     return (

@@ -25,17 +25,6 @@ from pyspark.sql import functions as F
 from viewlake.functions import week_start
 
 
-def _gold(current: DataFrame) -> DataFrame:
-    return current.select(
-        "video_id",
-        "title",
-        "channel_title",
-        "category",
-        F.col("view_count").alias("total_views"),
-        F.col("like_count").alias("total_likes"),
-        F.col("comment_count").alias("total_comments"),
-    )
-
 
 def ranked_top(df: DataFrame, k: int, order: list[Column]) -> DataFrame:
     """The first ``k`` rows under ``order`` with ``rank`` 1..k."""
@@ -458,8 +447,3 @@ def trending_videos(minute_totals: DataFrame, k: int = 10) -> DataFrame:
         gains, ["window_start"], k, [F.col("gain").desc(), F.col("video_id").asc()]
     )
     return ranked.select("window_start", "rank", "video_id", "latest_views", "previous_views", "gain")
-
-
-def gold_view(current: DataFrame) -> DataFrame:
-    """Gold counters (``total_*``) of a current-readings frame."""
-    return _gold(current)

@@ -109,11 +109,6 @@ GOLD = T.StructType(
     ]
 )
 
-# Serving-table DDL for the gold table, used when a JDBC sink creates it.
-GOLD_DDL_TYPES = (
-    "video_id VARCHAR(50), title CLOB, channel_title VARCHAR(255), category VARCHAR(50)"
-)
-
 MINUTE_TOTALS_COLUMNS = (
     "window_start",
     "window_end",

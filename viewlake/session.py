@@ -8,7 +8,6 @@ executor or a restarted driver finds them again.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -100,8 +99,3 @@ def exists(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath))
-
-
-def ensure_dir(path: str) -> None:
-    """Create a local folder (used for local-mode scratch only)."""
-    os.makedirs(local_path(path), exist_ok=True)

@@ -5,7 +5,6 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from viewlake import schemas
 
@@ -129,10 +128,3 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
 def snapshot_file_name(epoch_seconds: int) -> str:
     return f"videos_{epoch_seconds}.json"
 
-
-def empty_like(df: DataFrame) -> DataFrame:
-    return df.limit(0)
-
-
-def lit_null(dtype: str):
-    return F.lit(None).cast(dtype)
