@@ -156,34 +156,42 @@ def merge_gold_upsert(spark: SparkSession, folder: str, cutoff: dt.datetime = ME
 
 
 def channel_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Views, likes, comments and videos per channel title, from current totals."""
     return reports.channel_totals(_gold(spark, folder))
 
 
 def top_categories(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten categories with the most current views."""
     return reports.top_categories(_gold(spark, folder))
 
 
 def top_videos_per_channel(spark: SparkSession, folder: str) -> DataFrame:
+    """The three most viewed videos of each channel."""
     return reports.top_videos_per_channel(_gold(spark, folder))
 
 
 def video_engagement(spark: SparkSession, folder: str) -> DataFrame:
+    """Like rate and engagement rate per video; null where a counter was filled in."""
     return reports.video_engagement(_current(spark, folder))
 
 
 def category_engagement(spark: SparkSession, folder: str) -> DataFrame:
+    """Videos, views and pooled engagement rate per category."""
     return reports.category_engagement(_current(spark, folder))
 
 
 def engagement_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    """Videos whose like rate is three or more standard deviations from their category's mean."""
     return reports.engagement_outliers(reports.video_engagement(_current(spark, folder)))
 
 
 def publish_age_views(spark: SparkSession, folder: str) -> DataFrame:
+    """Videos and current views by age at their newest reading."""
     return reports.publish_age_views(_current(spark, folder))
 
 
 def view_velocity(spark: SparkSession, folder: str) -> DataFrame:
+    """Views per day since publication, from each video's newest reading."""
     return reports.view_velocity(_current(spark, folder))
 
 
@@ -193,6 +201,7 @@ def category_velocity_leaders(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_view_percentiles_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of current views per category."""
     from viewlake.operators import approx
 
     return approx.view_percentiles_by_category(_gold(spark, folder))
@@ -202,27 +211,33 @@ def approx_view_percentiles_by_category(spark: SparkSession, folder: str) -> Dat
 
 
 def rolling_average_views(spark: SparkSession, folder: str) -> DataFrame:
+    """Per video and day, mean views over the observed days of the trailing week."""
     return reports.rolling_average_views(_silver(spark, folder))
 
 
 def engagement_growth(spark: SparkSession, folder: str) -> DataFrame:
+    """Change in likes plus comments since each video's previous observed day."""
     return reports.engagement_growth(_silver(spark, folder))
 
 
 def video_daily_gains(spark: SparkSession, folder: str) -> DataFrame:
+    """Views gained by each video since its previous observed day."""
     return reports.video_daily_gains(_silver(spark, folder))
 
 
 def channel_daily_gains(spark: SparkSession, folder: str) -> DataFrame:
+    """Views gained per channel and day."""
     return reports.channel_daily_gains(reports.video_daily_gains(_silver(spark, folder)))
 
 
 def top_channels_per_day(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten channels that gained the most views each day."""
     gains = reports.channel_daily_gains(reports.video_daily_gains(_silver(spark, folder)))
     return reports.top_channels_per_day(gains)
 
 
 def channel_week_over_week(spark: SparkSession, folder: str) -> DataFrame:
+    """Views gained per channel and week, with the change against the previous week."""
     return reports.channel_week_over_week(reports.video_daily_gains(_silver(spark, folder)))
 
 
@@ -232,10 +247,12 @@ def channel_engagement_trend(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def category_daily_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Each category's share of the day's observed views."""
     return reports.category_daily_share(_silver(spark, folder))
 
 
 def view_growth_fit(spark: SparkSession, folder: str) -> DataFrame:
+    """Log-linear view growth per video and the next day's predicted views."""
     return reports.view_growth_fit(_silver(spark, folder))
 
 
@@ -243,42 +260,52 @@ def view_growth_fit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def video_observation_span(spark: SparkSession, folder: str) -> DataFrame:
+    """First and last sighting, snapshot and record counts and distinct titles per video."""
     return history.observation_span(_bronze(spark, folder))
 
 
 def counter_regressions(spark: SparkSession, folder: str) -> DataFrame:
+    """Readings whose view count fell below the video's previous snapshot."""
     return history.counter_regressions(_bronze(spark, folder))
 
 
 def view_milestones(spark: SparkSession, folder: str) -> DataFrame:
+    """When each video first reached 1k, 10k, 100k and 1M views while observed."""
     return history.view_milestones(_bronze(spark, folder))
 
 
 def stale_videos(spark: SparkSession, folder: str) -> DataFrame:
+    """Catalogue videos never seen, or not seen in the last seven days of snapshots."""
     return history.stale_videos(tables.video_catalog(spark, folder), _bronze(spark, folder))
 
 
 def title_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs of unchanged titles per video (slowly changing history)."""
     return history.title_history(_bronze(spark, folder))
 
 
 def channel_title_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs of unchanged display names per channel id."""
     return history.channel_title_history(_files(spark, folder))
 
 
 def approx_distinct_videos_per_channel_day(spark: SparkSession, folder: str) -> DataFrame:
+    """HyperLogLog estimate of distinct videos per channel and snapshot day."""
     return history.approx_distinct_videos_per_channel_day(_bronze(spark, folder))
 
 
 def snapshot_file_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Per landed file: poll time, landing delay, readability, records, missing ids, repeats."""
     return quality.snapshot_file_quality(_files(spark, folder))
 
 
 def field_quality_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Per snapshot day and field: records, missing values and unparseable values."""
     return quality.field_quality_daily(_files(spark, folder))
 
 
 def schema_drift_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Every field path in landed records, how often it occurs and when it first appeared."""
     return quality.schema_drift_report(_files(spark, folder))
 
 
@@ -286,24 +313,29 @@ def schema_drift_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def minute_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-minute, per-video sums over all messages, as a batch."""
     return _minute_totals(spark, folder)
 
 
 def window_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Total views and distinct videos per minute."""
     return reports.window_summary(_minute_totals(spark, folder))
 
 
 def trending_videos(spark: SparkSession, folder: str) -> DataFrame:
+    """Per minute, the ten videos that gained most views since their previous minute."""
     return reports.trending_videos(_minute_totals(spark, folder))
 
 
 def approx_heavy_hitter_videos(spark: SparkSession, folder: str) -> DataFrame:
+    """Videos holding at least one percent of all messages, with their counts."""
     from viewlake.operators import approx
 
     return approx.heavy_hitters(_parsed(spark, folder))
 
 
 def merged_current_views(spark: SparkSession, folder: str) -> DataFrame:
+    """The newer of each video's gold row and latest stream message."""
     from viewlake.operators import serving
 
     return serving.merged_current_views(_current(spark, folder), _parsed(spark, folder))
@@ -313,42 +345,51 @@ def merged_current_views(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def term_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """Every catalogue video whose title contains a search term, ignoring case."""
     return search.term_matches(tables.search_terms(spark, folder), tables.video_catalog(spark, folder))
 
 
 def resolve_search_hits(spark: SparkSession, folder: str) -> DataFrame:
+    """Video search hits with the catalogue's current details."""
     return search.resolve_search_hits(tables.search_hits(spark, folder), tables.video_catalog(spark, folder))
 
 
 def search_visibility(spark: SparkSession, folder: str) -> DataFrame:
+    """Per term and video: appearances, best and mean rank, first and last time found."""
     return search.search_visibility(tables.search_hits(spark, folder))
 
 
 def term_performance(spark: SparkSession, folder: str) -> DataFrame:
+    """Per search term: searches, hits, distinct videos and their current views."""
     return search.term_performance(
         tables.search_terms(spark, folder), tables.search_hits(spark, folder), tables.video_catalog(spark, folder)
     )
 
 
 def terms_without_hits(spark: SparkSession, folder: str) -> DataFrame:
+    """Search terms that never returned a video, with their catalogue title matches."""
     return search.terms_without_hits(
         tables.search_terms(spark, folder), tables.search_hits(spark, folder), tables.video_catalog(spark, folder)
     )
 
 
 def term_overlap_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of terms that found the same videos, with Jaccard similarity."""
     return search.term_overlap_pairs(tables.search_hits(spark, folder))
 
 
 def term_video_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Connected groups of terms linked through the videos they found."""
     return search.term_video_components(tables.search_hits(spark, folder))
 
 
 def duration_buckets(spark: SparkSession, folder: str) -> DataFrame:
+    """Catalogue videos and views by length bucket."""
     return catalog_ops.duration_buckets(tables.video_catalog(spark, folder))
 
 
 def top_tags(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty tags carried by the most catalogue videos."""
     return catalog_ops.top_tags(tables.video_catalog(spark, folder))
 
 
