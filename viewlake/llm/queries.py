@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewlake.llm import chat_examples, embedding_dedup, mixing, piece_encoding, quality_rules, secret_ledger, sharding, url_filter
+from viewlake.llm import chat_examples, embedding_dedup, jaccard_join, mixing, piece_encoding, quality_rules, repeated_spans, secret_ledger, sharding, url_filter
 from viewlake.llm.staging import staged
 from viewlake.session import run_folder
 from viewlake.sources.tables import read_table
@@ -132,3 +132,24 @@ def vector_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Which embeddings nearly equal others of their label, and which to keep."""
     found = embedding_dedup.near_vectors(read_table(spark, folder, "embeddings"))
     return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without passages of 400 repeated bytes."""
+    docs = read_table(spark, folder, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    spans = staged(repeated_spans.repeated_spans(docs), "repeated_spans")
+    found = docs.join(spans, "doc_id", "left")
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    kept = F.when(F.col("spans").isNull(), F.col("text").cast("binary")).otherwise(repeated_spans.without_spans(F.col("text"), F.col("spans")))
+    return found.select(
+        "doc_id",
+        F.octet_length("text").cast("long").alias("n_bytes"),
+        F.coalesce(removed, F.lit(0)).cast("long").alias("n_removed"),
+        F.coalesce(F.size("spans"), F.lit(0)).cast("long").alias("n_spans"),
+        F.sha2(kept, 256).alias("kept_sha256"),
+    )
+
+
+def document_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents share nine tenths of their three-word sequences."""
+    return jaccard_join.jaccard_groups(read_table(spark, folder, "documents"), size=3, threshold="0.9")
