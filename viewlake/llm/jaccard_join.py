@@ -23,7 +23,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewlake.llm.staging import WORD, staged
@@ -164,8 +164,8 @@ def jaccard_groups(docs: DataFrame, size: int = 5, threshold: str = "0.8", key:
     # Equal sets are compared once; 64 bits of the digest suffice to find families.
     node = F.xxhash64("digest")
     groups = profiles.select(node.alias("node"), F.explode("signatures").alias("signature"))
-    shared = groups.groupBy("signature").agg(F.min("node").alias("a"), F.max("node").alias("b")).where("a < b")
-    families = connected_components(groups.join(shared.select("signature", "a"), "signature").select("a", F.col("node").alias("b")))
+    first = F.min("node").over(Window.partitionBy("signature"))
+    families = connected_components(groups.select(first.alias("a"), F.col("node").alias("b")))
     sets = profiles.where("ngrams > 0").groupBy("digest").agg(F.min("id").alias("id"), F.first("ngrams").alias("ngrams"))
     members = staged(
         sets.withColumn("node", node).join(families.withColumnRenamed("component", "family"), "node").select("family", "id", "ngrams"), "ngram_families"
@@ -179,7 +179,8 @@ def jaccard_groups(docs: DataFrame, size: int = 5, threshold: str = "0.8", key:
         .select("family", "id", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
     )
     bundles = 1 + (members.agg(F.sum("ngrams")).first()[0] or 0) // BLOCK
-    compared = pairs.join(texts, "id").withColumn("bundle", F.pmod(F.xxhash64("family", "low", "high"), F.lit(bundles)))
+    # The members grow with the input, so they are never broadcast.
+    compared = pairs.hint("merge").join(texts, "id").withColumn("bundle", F.pmod(F.xxhash64("family", "low", "high"), F.lit(bundles)))
     links = connected_components(compared.groupBy("bundle").applyInPandas(lambda p: _compare(p, size, limit), "a long, b long"))
     found = sets.join(links, sets["id"] == links["node"], "left").select("digest", F.coalesce("component", "id").alias("component"))
     return profiles.join(found, "digest", "left").select(
