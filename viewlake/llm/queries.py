@@ -136,17 +136,19 @@ def vector_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without passages of 400 repeated bytes."""
-    docs = read_table(spark, folder, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    spans = staged(repeated_spans.repeated_spans(docs), "repeated_spans")
-    found = docs.join(spans, "doc_id", "left")
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    text = F.coalesce("text", F.lit(""))
+    whole = docs.select("doc_id", F.octet_length(text).cast("long").alias("n_bytes"), F.sha2(text, 256).alias("sha256"))
     removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
-    kept = F.when(F.col("spans").isNull(), F.col("text").cast("binary")).otherwise(repeated_spans.without_spans(F.col("text"), F.col("spans")))
-    return found.select(
+    cut = repeated_spans.repeated_spans(docs).select(
+        "doc_id", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256")
+    )
+    return whole.join(cut, "doc_id", "left").select(
         "doc_id",
-        F.octet_length("text").cast("long").alias("n_bytes"),
-        F.coalesce(removed, F.lit(0)).cast("long").alias("n_removed"),
-        F.coalesce(F.size("spans"), F.lit(0)).cast("long").alias("n_spans"),
-        F.sha2(kept, 256).alias("kept_sha256"),
+        "n_bytes",
+        F.coalesce("n_removed", F.lit(0).cast("long")).alias("n_removed"),
+        F.coalesce("n_spans", F.lit(0).cast("long")).alias("n_spans"),
+        F.coalesce("kept_sha256", "sha256").alias("kept_sha256"),
     )
 
 

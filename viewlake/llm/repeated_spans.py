@@ -22,7 +22,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewlake.llm.staging import staged
@@ -33,7 +33,7 @@ KEY = 64
 #: one text is longer.
 STEP = 200_000
 #: Contexts sent to one call.
-BUNDLE = 1024
+BUNDLE = 256
 
 _BASE = 0x9E3779B97F4A7C15
 _VALUES = np.random.default_rng(11).integers(1, 2**64, 256, np.uint64)
@@ -95,53 +95,54 @@ def covered_places(data: np.ndarray, bounds: np.ndarray, length: int) -> tuple[n
 
 
 def _places(docs: DataFrame, length: int) -> DataFrame:
-    """``id, low, high, place, key, context`` of every covered place."""
+    """``id, place, low, high, key, context`` of every covered place, with the
+    bounds of its context relative to it."""
 
     def batches(incoming: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in incoming:
-            ids, texts = batch.column(0).to_numpy(zero_copy_only=False), batch.column(1).to_pylist()
+            ids, texts = batch.column(0).to_numpy(zero_copy_only=False), batch.column(1).cast(pa.large_binary())
+            _, ends, data = texts.buffers()
+            ends = np.frombuffer(ends, np.int64)[texts.offset : texts.offset + len(texts) + 1]
+            data = np.frombuffer(data, np.uint8)
             start = 0
-            while start < len(texts):
-                end, size = start, 0
-                while end < len(texts) and (end == start or size + len(texts[end]) <= STEP):
-                    size, end = size + len(texts[end]), end + 1
-                bounds = np.cumsum([0, *map(len, texts[start:end])])
-                text, place, low, high, key, context = covered_places(np.frombuffer(b"".join(texts[start:end]), np.uint8), bounds, length)
-                base = bounds[text]
-                columns = [ids[start:end][text], low - base, high - base, place - base, key.view(np.int64), context.view(np.int64)]
-                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["id", "low", "high", "place", "key", "context"])
-                start = end
+            while start < len(ids):
+                stop = max(start + 1, int(np.searchsorted(ends, ends[start] + STEP, "right")) - 1)
+                bounds = ends[start : stop + 1] - ends[start]
+                text, place, low, high, key, context = covered_places(data[ends[start] : ends[stop]], bounds, length)
+                columns = {"id": ids[start:stop][text], "key": key.view(np.int64), "context": context.view(np.int64)}
+                columns |= {"place": (place - bounds[text]).astype(np.int32), "low": (low - place).astype(np.int16), "high": (high - place).astype(np.int16)}
+                yield pa.RecordBatch.from_pydict(columns)
+                start = stop
 
     long_enough = docs.where(F.octet_length("bytes") >= length)
-    return long_enough.mapInArrow(batches, "id long, low long, high long, place long, key long, context long")
+    return long_enough.mapInArrow(batches, "id long, key long, context long, place int, low short, high short")
 
 
 def _repeated_parts(rows: pd.DataFrame, length: int) -> pd.DataFrame:
     """Parts of each context, from its covered place, that other contexts of
-    the same key repeat: ``key, context, parts``."""
-    texts = rows["text"].to_list()
-    bounds = np.cumsum([0, *map(len, texts)])
-    hashes = Hasher(np.frombuffer(b"".join(texts), np.uint8))
-    starts = np.array([len(t) - length + 1 for t in texts])
-    owner = np.repeat(np.arange(len(rows)), starts)
-    first = np.cumsum(starts) - starts
-    at = bounds[owner] + np.arange(len(owner)) - first[owner]
-    offset = at - (bounds[:-1] + rows["left"].to_numpy())[owner]
-    # Equal strings share a place at one offset.  With that in the value, a
-    # string isn't its own copy where two contexts of one text overlap.
-    value = hashes(at, at + length) + (rows["key"].to_numpy().view(np.uint64)[owner] + offset.view(np.uint64)) * np.uint64(_BASE)
+    the same key repeat: ``key, context, start, end``.
+
+    Equal strings share a place at one offset, so each offset is judged alone,
+    and ``rows`` may ask for every ``slices``-th offset from ``slice`` on.
+    """
+    bounds = np.cumsum([0, *map(len, rows["text"])])
+    hashes = Hasher(np.frombuffer(b"".join(rows["text"]), np.uint8))
+    key, context = rows["key"].to_numpy(), rows["context"].to_numpy()
+    back = np.arange(rows["slice"].iloc[0], length - KEY + 1, rows["slices"].iloc[0])
+    at = (bounds[:-1] - rows["low"].to_numpy())[:, None] - back
+    owner, offset = np.nonzero((at >= bounds[:-1, None]) & (at + length <= bounds[1:, None]))
+    at, offset = at[owner, offset], -back[offset]
+    value = hashes(at, at + length) + (key.view(np.uint64)[owner] + offset.view(np.uint64)) * np.uint64(_BASE)
     order = np.argsort(value, kind="stable")
     equal = value[order][1:] == value[order][:-1]
     repeated = np.zeros(len(owner), bool)
     repeated[order[1:][equal]] = repeated[order[:-1][equal]] = True
-    at, owner = offset[repeated], owner[repeated]
+    owner, start = owner[repeated][::-1], offset[repeated][::-1]
     # Starts that follow each other within a stretch make one part.
-    new = np.r_[True, (np.diff(owner) != 0) | (np.diff(at) > length)] if len(at) else np.zeros(0, bool)
-    begin = np.flatnonzero(new)
-    finish = np.r_[begin[1:], len(at)] - 1 if len(at) else begin
-    return pd.DataFrame(
-        {"key": rows["key"].to_numpy()[owner[begin]], "context": rows["context"].to_numpy()[owner[begin]], "start": at[begin], "end": at[finish] + length}
-    )
+    new = np.ones(len(start) + 1, bool)
+    new[1:-1] = (np.diff(owner) != 0) | (np.diff(start) > length)
+    first, last = np.flatnonzero(new[:-1]), np.flatnonzero(new[1:])
+    return pd.DataFrame({"key": key[owner[first]], "context": context[owner[first]], "start": start[first], "end": start[last] + length})
 
 
 def _merged(spans: Column) -> Column:
@@ -158,39 +159,45 @@ def _merged(spans: Column) -> Column:
 
 
 def repeated_spans(docs: DataFrame, length: int = 400, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``key, spans``: the bytes of each text that lie in a string of
-    ``length`` bytes which also starts anywhere else, its own text included.
+    """``key, spans, kept``: the bytes of each text that lie in a string of
+    ``length`` bytes which also starts anywhere else, its own text included,
+    and the bytes outside them.
 
     Only texts with such bytes are returned.  Strings never cross texts, null
     texts count as empty, and spans are judged on the input alone.
     """
     texts = docs.select(F.col(key).alias("id"), F.coalesce(F.col(text), F.lit("")).cast("binary").alias("bytes"))
     places = staged(_places(texts, length), "covered_places")
-    contexts = places.groupBy("key", "context").agg(F.count("*").alias("copies"), F.min(F.struct("id", "low", "high", "place")).alias("one"))
-    contexts = staged(contexts, "place_contexts")
-    whole = contexts.where("copies > 1").select(
-        "key", "context", (F.col("one.low") - F.col("one.place")).alias("start"), (F.col("one.high") - F.col("one.place")).alias("end")
-    )
-    mixed = contexts.groupBy("key").agg(F.count("*").alias("contexts")).where("contexts > 1")
-    edges = contexts.join(mixed, "key").select("key", "context", "one.*")
+    contexts = places.groupBy("key", "context").agg(F.count("*").alias("copies"), F.min(F.struct("id", "place", "low", "high")).alias("one"))
+    met = F.count("*").over(Window.partitionBy("key"))
+    contexts = staged(contexts.withColumn("contexts", met).where("copies > 1 or contexts > 1"), "place_contexts")
+    whole = contexts.where("copies > 1").select("key", "context", F.col("one.low").cast("long").alias("start"), F.col("one.high").cast("long").alias("end"))
+    edges = contexts.where("contexts > 1")
     bundles = 1 + edges.count() // BUNDLE
-    pieces = edges.join(texts, "id").select(
-        F.pmod(F.xxhash64("key"), F.lit(bundles)).alias("bundle"),
+    # A key with many contexts goes to several tasks, each with some offsets.
+    slices = F.least(F.ceil(F.col("contexts") / (2 * BUNDLE)), F.lit(length - KEY + 1)).cast("int")
+    edges = edges.select("key", "context", "one.*", slices.alias("slices")).withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
+    pieces = edges.hint("merge").join(texts, "id").select(
+        F.pmod(F.xxhash64("key", "slice"), F.lit(bundles)).alias("bundle"),
+        "slices",
+        "slice",
         "key",
         "context",
-        (F.col("place") - F.col("low")).alias("left"),
-        F.expr("substring(bytes, cast(low + 1 as int), cast(high - low as int))").alias("text"),
+        "low",
+        F.expr("substring(bytes, place + low + 1, high - low)").alias("text"),
+    )
+    parts = pieces.groupBy("bundle", "slices", "slice").applyInPandas(
+        lambda p: _repeated_parts(p, length), "key long, context long, start long, end long"
     )
-    parts = pieces.groupBy("bundle").applyInPandas(lambda p: _repeated_parts(p, length), "key long, context long, start long, end long")
     found = places.join(whole.unionByName(parts), ["key", "context"]).select(
         "id", F.struct((F.col("place") + F.col("start")).alias("start"), (F.col("place") + F.col("end")).alias("end")).alias("span")
     )
-    return found.groupBy("id").agg(_merged(F.collect_set("span")).alias("spans")).withColumnRenamed("id", key)
+    spans = found.groupBy("id").agg(_merged(F.collect_set("span")).alias("spans"))
+    return spans.hint("merge").join(texts, "id").select(F.col("id").alias(key), "spans", without_spans(F.col("bytes"), F.col("spans")).alias("kept"))
 
 
-def without_spans(text: Column, spans: Column) -> Column:
-    """The bytes of ``text`` outside the spans, in order."""
-    data = text.cast("binary")
+def without_spans(data: Column, spans: Column) -> Column:
+    """The bytes of ``data`` outside the spans, in order."""
     piece = lambda start, size: F.substring(data, (start + 1).cast("int"), size.cast("int"))
     start = F.struct(F.lit(b"").alias("out"), F.lit(0).cast("long").alias("at"))
     step = lambda done, s: F.struct(F.concat(done["out"], piece(done["at"], s["start"] - done["at"])).alias("out"), s["end"].alias("at"))
