@@ -24,8 +24,8 @@ MARK = "▁"
 CHUNK = re.compile(f"[ {MARK}]*[^ {MARK}\n]+|[ {MARK}]+|\n")
 #: Parts kept in a task's table, which starts anew when full, and their length.
 TABLE_PARTS, PART_LENGTH = 300_000, 64
-#: Characters of text, or ids, handled at a time.
-STEP = 4_000_000
+#: Texts handled at a time, which keeps a task's memory small.
+ROWS = 500
 
 
 def read_model(path: str) -> bytes:
@@ -55,15 +55,10 @@ class PartTable(dict):
         return b"".join([self[part] for part in CHUNK.findall(" " + text)]) if text else b""
 
 
-def steps(sizes: list[int]) -> Iterator[slice]:
-    """Cut a batch into stretches of about ``STEP``, with one row at least."""
-    start = total = 0
-    for i, size in enumerate(sizes):
-        if total and total + size > STEP:
-            yield slice(start, i)
-            start, total = i, 0
-        total += size
-    yield slice(start, len(sizes))
+def in_steps(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """The same rows in smaller arrays."""
+    for batch in batches:
+        yield from (batch.slice(start, ROWS) for start in range(0, len(batch), ROWS))
 
 
 def encode(text: Column, model: bytes) -> Column:
@@ -75,7 +70,7 @@ def encode(text: Column, model: bytes) -> Column:
     @F.arrow_udf("array<int>")
     def ids_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         table = PartTable(model)
-        for batch in batches:
+        for batch in in_steps(batches):
             ids = [table.encode(text) for text in batch.to_pylist()]
             ends = np.cumsum([0, *(len(x) // 4 for x in ids)])
             values = pa.Array.from_buffers(pa.int32(), int(ends[-1]), [None, pa.py_buffer(b"".join(ids))])
@@ -110,18 +105,15 @@ def decode(ids: Column, model: bytes) -> Column:
     @F.arrow_udf("string")
     def text_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         pieces = pa.array(piece_bytes(model), pa.binary())
-        for batch in batches:
+        for batch in in_steps(batches):
             rows = batch.fill_null([]) if batch.null_count else batch
-            texts = []
-            bounds = rows.offsets.to_numpy()
-            for part in steps(np.diff(bounds).tolist()):
-                edges = bounds[part.start : part.stop + 1]
-                said = pieces.take(rows.values[edges[0] : edges[-1]])
-                _, offsets, data = said.buffers()
-                at = np.frombuffer(offsets, np.int32, len(said) + 1)[edges - edges[0]] if len(said) else np.zeros(len(edges), np.int32)
-                whole = data.to_pybytes() if data else b""
-                # The marker before a text isn't part of it.
-                texts += [whole[a + 1 : b] if whole[a : a + 1] == b" " else whole[a:b] for a, b in zip(at, at[1:])]
+            edges = rows.offsets.to_numpy()
+            said = pieces.take(rows.values[edges[0] : edges[-1]])
+            _, offsets, data = said.buffers()
+            at = np.frombuffer(offsets, np.int32, len(said) + 1)[edges - edges[0]]
+            whole = data.to_pybytes() if data else b""
+            # The marker before a text isn't part of it.
+            texts = [whole[a + 1 : b] if whole[a : a + 1] == b" " else whole[a:b] for a, b in zip(at, at[1:])]
             yield pa.array(texts, pa.binary()).cast(pa.string())
 
     return text_of(ids)

@@ -111,8 +111,8 @@ def character_model(shapes: DataFrame) -> DataFrame:
 def _threshold(scores: DataFrame) -> float:
     """The score that parts held-out accepted from rejected addresses best.
 
-    Maximises the mean of both classes' rates over bins of scores; 0 when a
-    class is missing.
+    Maximises the mean of both classes' rates over bins of scores, and lies
+    half-way across the gap below the best bin; 0 when a class is missing.
     """
     held = scores.where("held_out and accepted + rejected > 0")
     bins = held.groupBy(F.floor(F.col("score") / BIN).alias("bin")).agg(
@@ -123,9 +123,9 @@ def _threshold(scores: DataFrame) -> float:
     if not good or not bad:
         return 0.0
     found, at, kept_good, cut_bad = 0.0, 0.0, good, 0
-    for b in best:
+    for below, b in zip([best[0], *best], best):
         if (rate := kept_good / good + cut_bad / bad) > found:
-            found, at = rate, b.bin * BIN
+            found, at = rate, (below.bin + 1 + b.bin) / 2 * BIN
         kept_good, cut_bad = kept_good - b.accepted, cut_bad + b.rejected
     return at
 
