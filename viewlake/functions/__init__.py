@@ -3,6 +3,7 @@
 from viewlake.functions.parse import (
     decode_utf8,
     epoch_from_name,
+    is_json_array,
     is_json_object,
     iso_duration_seconds,
     parse_count,
@@ -15,6 +16,7 @@ from viewlake.functions.parse import (
 __all__ = [
     "decode_utf8",
     "epoch_from_name",
+    "is_json_array",
     "is_json_object",
     "iso_duration_seconds",
     "parse_count",

@@ -8,6 +8,8 @@ answer whatever zone its session uses.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -29,6 +31,7 @@ ISO_DURATION_PATTERN = (
 )
 
 SECONDS_PER_DAY = 86400
+MOST_SECONDS = (2**63 - 1) // 1_000_000
 
 
 def _col(c: Column | str) -> Column:
@@ -60,10 +63,8 @@ def epoch_from_name(c: Column | str) -> Column:
     """The first run of digits in a file name, read as Unix seconds."""
     digits = F.regexp_extract(_col(c), r"([0-9]+)", 1)
     seconds = F.when(digits != "", digits).try_cast("long")
-    # timestamp_seconds overflows beyond about 292,000 years; keep it null.
-    return F.when(
-        seconds.between(-(2**53), 2**53), F.timestamp_seconds(seconds)
-    )
+    # Timestamps count microseconds in 64 bits; a longer number is no time.
+    return F.when(seconds.between(-MOST_SECONDS, MOST_SECONDS), F.timestamp_seconds(seconds))
 
 
 def utc_date(ts: Column | str) -> Column:
@@ -88,9 +89,30 @@ def decode_utf8(b: Column | str) -> Column:
     return F.make_valid_utf8(_col(b).cast("string"))
 
 
+def _is_one_json(s: Column | str, opening: str) -> Column:
+    """Whether a text is one strict JSON value that starts with ``opening``.
+
+    Spark's JSON functions stop reading after the first value.  So the text is
+    put into an array before a number made from it: the array has these two
+    elements only if the text is exactly one value.
+    """
+    text = _col(s)
+    mark = F.xxhash64(text).cast("string")
+    pair = F.from_json(
+        F.concat(F.lit("["), text, F.lit(","), mark, F.lit("]")), "array<string>", {"allowSingleQuotes": "false"}
+    )
+    whole = text.rlike(rf"^[ \t\r\n]*{re.escape(opening)}") & (F.size(pair) == 2) & (F.get(pair, F.lit(1)) == mark)
+    return F.coalesce(whole, F.lit(False))
+
+
 def is_json_object(s: Column | str) -> Column:
     """True when the text is exactly one JSON object, else false."""
-    return F.coalesce(F.json_object_keys(_col(s)).isNotNull(), F.lit(False))
+    return _is_one_json(s, "{")
+
+
+def is_json_array(s: Column | str) -> Column:
+    """True when the text is exactly one JSON array, else false."""
+    return _is_one_json(s, "[")
 
 
 def iso_duration_seconds(c: Column | str) -> Column:
@@ -106,6 +128,7 @@ def iso_duration_seconds(c: Column | str) -> Column:
     total = None
     for group, scale in parts:
         raw = F.regexp_extract(s, ISO_DURATION_PATTERN, group)
-        term = F.coalesce(F.when(raw != "", raw).try_cast("long"), F.lit(0)) * scale
-        total = term if total is None else total + term
+        count = F.when(raw != "", raw).otherwise("0").try_cast("long")
+        term = F.try_multiply(count, F.lit(scale).cast("long"))
+        total = term if total is None else F.try_add(total, term)
     return F.when(ok, total)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from viewlake import schemas
-from viewlake.functions import epoch_from_name, parse_count, parse_iso_timestamp
+from viewlake.functions import epoch_from_name, is_json_array, parse_count, parse_iso_timestamp
 
 ELEMENTS = T.ArrayType(T.StringType())
 RECORDS = T.ArrayType(schemas.RECORD)
@@ -24,7 +24,7 @@ RECORDS = T.ArrayType(schemas.RECORD)
 def array_elements(content: Column | str = "content") -> Column:
     """The elements of a JSON array as JSON texts; null if not an array."""
     c = F.col(content) if isinstance(content, str) else content
-    return F.from_json(c, ELEMENTS)
+    return F.when(is_json_array(c), F.from_json(c, ELEMENTS))
 
 
 def parsed_records(content: Column | str = "content") -> Column:
@@ -35,8 +35,8 @@ def parsed_records(content: Column | str = "content") -> Column:
     """
     c = F.col(content) if isinstance(content, str) else content
     typed = F.from_json(c, RECORDS)
-    one_by_one = F.transform(array_elements(c), lambda e: F.from_json(e, schemas.RECORD))
-    return F.coalesce(typed, one_by_one)
+    one_by_one = F.transform(F.from_json(c, ELEMENTS), lambda e: F.from_json(e, schemas.RECORD))
+    return F.when(is_json_array(c), F.coalesce(typed, one_by_one))
 
 
 def typed_fields(r: Column) -> list[Column]:

@@ -12,8 +12,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewlake.functions import parse_count
+from viewlake.operators.components import connected_components
 
 BROADCAST_TERMS_LIMIT = 100_000
+#: Parts into which the titles that share a short piece are split.
+SALTS = 32
 
 
 def catalog_titles(catalog: DataFrame) -> DataFrame:
@@ -59,13 +62,15 @@ def _indexed_matches(terms: DataFrame, titles: DataFrame) -> DataFrame:
     of its trigrams, so it is joined to titles on its rarest trigram (the
     one fewest titles hold), then tested exactly.  A term of up to two
     characters is joined on equality with the titles' substrings of its
-    length; the empty term matches every title.  No candidate is dropped.
+    length; the empty term matches every title.  As most titles share such
+    short pieces, the join is salted.  No candidate is dropped.
     """
     low_title = F.lower(F.col("title"))
     low_term = F.lower(F.col("term"))
     title_grams = titles.select("video_id", "title", F.explode(_grams(low_title, 3)).alias("_g"))
     frequency = title_grams.groupBy("_g").agg(F.count(F.lit(1)).alias("_df"))
-    long_terms = terms.where(F.length("term") >= 3)
+    # Lower case can be longer than the term as written.
+    long_terms = terms.where(F.length(low_term) >= 3)
     term_grams = long_terms.select("term_id", "term", F.explode(_grams(low_term, 3)).alias("_g"))
     rarest = (
         term_grams.join(frequency, "_g", "left")
@@ -73,10 +78,12 @@ def _indexed_matches(terms: DataFrame, titles: DataFrame) -> DataFrame:
         .agg(F.min(F.struct(F.coalesce("_df", F.lit(0)).alias("_df"), "_g"))["_g"].alias("_g"))
     )
     long_hits = title_grams.join(rarest, "_g").where(_contains(F.col("title"), F.col("term")))
-    short_terms = terms.where(F.length("term") < 3).withColumn("_g", low_term)
+    salts = F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1)))
+    short_terms = terms.where(F.length(low_term) < 3).select("term_id", "term", low_term.alias("_g"), salts.alias("_s"))
     pieces = F.concat(F.array(F.lit("")), _grams(low_title, 1), _grams(low_title, 2))
     title_pieces = titles.select("video_id", "title", F.explode(F.array_distinct(pieces)).alias("_g"))
-    short_hits = title_pieces.join(short_terms, "_g")
+    title_pieces = title_pieces.withColumn("_s", F.pmod(F.xxhash64("video_id"), F.lit(SALTS)).cast("int"))
+    short_hits = title_pieces.join(short_terms, ["_g", "_s"])
     cols = ["term_id", "term", "video_id", "title"]
     return long_hits.select(*cols).unionByName(short_hits.select(*cols))
 
@@ -181,42 +188,18 @@ def term_overlap_pairs(hits: DataFrame) -> DataFrame:
     )
 
 
-def term_video_components(hits: DataFrame, checkpoint: bool = True) -> DataFrame:
+def term_video_components(hits: DataFrame) -> DataFrame:
     """Connected groups of terms linked through the videos they found.
 
-    Label propagation on the bipartite term-video graph: every node starts
-    with its term id (videos with none); each round a video takes the
-    smallest label of its terms and a term the smallest label of its
-    videos, until no label changes.  Each round is two joins and one
-    aggregation over the edge list; lineage is cut with ``checkpoint()``
-    into the cluster's checkpoint folder every round.
+    Every term of a video is linked to the video's smallest term, so the links
+    are as many as the hits and never pairs of terms.
     """
     edges = video_hits(hits).select("term_id", "video_id").distinct()
-    spark = hits.sparkSession
-    if checkpoint:
-        from viewlake.session import shared_root
-
-        shared_root(spark)
-        edges = edges.checkpoint()
-    labels = edges.select("term_id").distinct().withColumn("label", F.col("term_id"))
-    while True:
-        # Labels only decrease, so the loop ends after at most the graph's
-        # diameter rounds.
-        video_label = edges.join(labels, "term_id").groupBy("video_id").agg(F.min("label").alias("vlabel"))
-        new_labels = (
-            edges.join(video_label, "video_id")
-            .groupBy("term_id")
-            .agg(F.min("vlabel").alias("label"))
-        )
-        if checkpoint:
-            new_labels = new_labels.checkpoint()
-        changed = new_labels.join(labels.withColumnRenamed("label", "_old"), "term_id").where(
-            F.col("label") != F.col("_old")
-        )
-        labels = new_labels
-        if changed.isEmpty():
-            break
-    comp = labels.withColumnRenamed("label", "component_id")
+    first = edges.groupBy("video_id").agg(F.min("term_id").alias("b"))
+    groups = connected_components(edges.join(first, "video_id").select(F.col("term_id").alias("a"), "b"))
+    comp = edges.select("term_id").distinct().join(groups.withColumnRenamed("node", "term_id"), "term_id", "left").select(
+        "term_id", F.coalesce("component", "term_id").alias("component_id")
+    )
     term_counts = comp.groupBy("component_id").agg(F.count(F.lit(1)).alias("component_terms"))
     video_counts = (
         edges.join(comp, "term_id")

@@ -52,7 +52,7 @@ def start_incremental_silver(
             "batch_id", F.lit(batch_id).cast("long")
         ).persist()
         try:
-            _incremental_batch(spark, files, silver_path, archive_path)
+            _incremental_batch(spark, files, silver_path, archive_path, batch_id)
         finally:
             files.unpersist()
 
@@ -60,7 +60,7 @@ def start_incremental_silver(
     return runner.start(stream, process, checkpoint, output_mode="append", trigger=trigger, available_now=available_now)
 
 
-def _incremental_batch(spark: SparkSession, files: DataFrame, silver_path: str, archive_path: str) -> None:
+def _incremental_batch(spark: SparkSession, files: DataFrame, silver_path: str, archive_path: str, batch_id: int) -> None:
     """Archive one micro-batch's files, then merge their readings into the
     silver rows of the dates they touch.
 
@@ -87,15 +87,14 @@ def _incremental_batch(spark: SparkSession, files: DataFrame, silver_path: str,
         cond = cond | F.col("snapshot_date").isNull()
     keep = [c for c in schemas.SILVER_COLUMNS if c != "ingestion_timestamp"]
     incoming = observations(bronze_records(files.select("file_name", "landed_at", "content"))).select(*keep)
-    stored = sinks.read_silver(spark, silver_path).where(cond).select(*keep)
-    payload = tuple(c for c in keep if c not in ("video_id", "snapshot_date"))
-    merged = pick_best(stored.unionByName(incoming), ["video_id", "snapshot_date"], payload).withColumn(
-        "ingestion_timestamp", F.current_timestamp()
-    ).select(*schemas.SILVER_COLUMNS)
-    # Materialise before overwriting the date partitions it was read from.
-    staged = f"{silver_path}__staging"
-    merged.write.mode("overwrite").parquet(staged)
-    sinks.write_silver(spark.read.parquet(staged), silver_path)
+
+    def merged() -> DataFrame:
+        stored = sinks.read_silver(spark, silver_path).where(cond).select(*keep)
+        payload = tuple(c for c in keep if c not in ("video_id", "snapshot_date"))
+        best = pick_best(stored.unionByName(incoming), ["video_id", "snapshot_date"], payload)
+        return best.withColumn("ingestion_timestamp", F.current_timestamp()).select(*schemas.SILVER_COLUMNS)
+
+    runner.merge_once(spark, batch_id, f"{silver_path}__staging", merged, lambda df: sinks.write_silver(df, silver_path))
 
 
 def start_routing(
