@@ -34,8 +34,10 @@ WORDS = re.compile(WORD)
 COUNTS = 64
 #: Sizes of sets from one band of sizes to the next.
 BAND = 1.35
+#: Groups for each one needed, so that enough of them are filled.
+SPARE = 1.15
 #: N-grams that one task compares with as many others.
-BLOCK = 1_000_000
+BLOCK = 3_000_000
 #: Word hashes kept by a task, which then starts anew.
 TABLE_WORDS = 500_000
 
@@ -86,11 +88,14 @@ def group_signatures(ngrams: np.ndarray, threshold: Fraction) -> np.ndarray:
         apart = most_apart(high, threshold)
         if not apart or (b > band and size < threshold * low):
             continue
-        group = (ngrams >> np.uint64(16)) % np.uint64(apart + 1)
-        sums = np.zeros(apart + 1, np.uint64)
+        groups = math.ceil(SPARE * (apart + 1))
+        group = (ngrams >> np.uint64(16)) % np.uint64(groups)
+        sums, used = np.zeros(groups, np.uint64), np.bincount(group.astype(np.int64), minlength=groups) > 0
         np.add.at(sums, group, _mixed(ngrams + np.uint64(b)))
-        # A group without n-grams is also the same in both.
-        out.append(_mixed(sums + np.arange(apart + 1, dtype=np.uint64) * _ODD + np.uint64(b)))
+        signatures = _mixed(sums + np.arange(groups, dtype=np.uint64) * _ODD + np.uint64(b))
+        # Of more filled groups than may differ, one is the same in a linked
+        # set.  Else an empty group may be the only one that both share.
+        out.append(signatures[used] if used.sum() > apart else signatures)
     return np.concatenate(out) if out else np.zeros(0, np.uint64)
 
 
