@@ -34,6 +34,8 @@ KEY = 64
 STEP = 200_000
 #: Contexts sent to one call.
 BUNDLE = 256
+#: Contexts of one key beyond which its offsets are dealt to several tasks.
+MOST_CONTEXTS = 4096
 
 _BASE = 0x9E3779B97F4A7C15
 _VALUES = np.random.default_rng(11).integers(1, 2**64, 256, np.uint64)
@@ -129,15 +131,19 @@ def _repeated_parts(rows: pd.DataFrame, length: int) -> pd.DataFrame:
     hashes = Hasher(np.frombuffer(b"".join(rows["text"]), np.uint8))
     key, context = rows["key"].to_numpy(), rows["context"].to_numpy()
     back = np.arange(rows["slice"].iloc[0], length - KEY + 1, rows["slices"].iloc[0])
-    at = (bounds[:-1] - rows["low"].to_numpy())[:, None] - back
-    owner, offset = np.nonzero((at >= bounds[:-1, None]) & (at + length <= bounds[1:, None]))
-    at, offset = at[owner, offset], -back[offset]
-    value = hashes(at, at + length) + (key.view(np.uint64)[owner] + offset.view(np.uint64)) * np.uint64(_BASE)
-    order = np.argsort(value, kind="stable")
-    equal = value[order][1:] == value[order][:-1]
-    repeated = np.zeros(len(owner), bool)
-    repeated[order[1:][equal]] = repeated[order[:-1][equal]] = True
-    owner, start = owner[repeated][::-1], offset[repeated][::-1]
+    repeated = np.zeros((len(rows), len(back)), bool)
+    step = max(1, STEP // len(rows))
+    for some in (slice(i, i + step) for i in range(0, len(back), step)):
+        at = (bounds[:-1] - rows["low"].to_numpy())[:, None] - back[some]
+        owner, offset = np.nonzero((at >= bounds[:-1, None]) & (at + length <= bounds[1:, None]))
+        at = at[owner, offset]
+        value = hashes(at, at + length) + (key.view(np.uint64)[owner] + back[some].view(np.uint64)[offset]) * np.uint64(_BASE)
+        order = np.argsort(value, kind="stable")
+        equal = np.flatnonzero(value[order][1:] == value[order][:-1])
+        found = np.concatenate([order[equal], order[equal + 1]])
+        repeated[:, some][owner[found], offset[found]] = True
+    owner, start = np.nonzero(repeated[:, ::-1])
+    start = -back[::-1][start]
     # Starts that follow each other within a stretch make one part.
     new = np.ones(len(start) + 1, bool)
     new[1:-1] = (np.diff(owner) != 0) | (np.diff(start) > length)
@@ -175,7 +181,7 @@ def repeated_spans(docs: DataFrame, length: int = 400, key: str = "doc_id", text
     edges = contexts.where("contexts > 1")
     bundles = 1 + edges.count() // BUNDLE
     # A key with many contexts goes to several tasks, each with some offsets.
-    slices = F.least(F.ceil(F.col("contexts") / (2 * BUNDLE)), F.lit(length - KEY + 1)).cast("int")
+    slices = F.least(F.ceil(F.col("contexts") / MOST_CONTEXTS), F.lit(length - KEY + 1)).cast("int")
     edges = edges.select("key", "context", "one.*", slices.alias("slices")).withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
     pieces = edges.hint("merge").join(texts, "id").select(
         F.pmod(F.xxhash64("key", "slice"), F.lit(bundles)).alias("bundle"),
