@@ -7,9 +7,12 @@ smaller counts, so most pairs are ruled out without comparing the sets.
 Which documents to compare at all follows from the threshold: two linked sets
 differ in at most a known number of n-grams, so when they are dealt into one
 group more than that, one group is the same in both.  Documents are joined on
-the contents of such groups, which misses no link.  Chains of shared groups
-form families, and only the members of a family are compared.  A large family
-is cut into blocks, and every pair of blocks goes to a task of its own.
+the contents of such groups, which misses no link.  They are dealt into more
+groups than that needs, and each document leaves out as many of its groups as
+are to spare, those that most documents share.  So a phrase or passage that many
+documents quote doesn't bring them together.  Chains of shared groups form
+families, and only the members of a family are compared.  A large family is cut
+into blocks, and every pair of blocks goes to a task of its own.
 """
 
 from __future__ import annotations
@@ -34,8 +37,8 @@ WORDS = re.compile(WORD)
 COUNTS = 64
 #: Sizes of sets from one band of sizes to the next.
 BAND = 1.35
-#: Groups for each one needed, so that enough of them are filled.
-SPARE = 1.15
+#: Groups for each one needed, so that the most common ones can be left out.
+SPARE = 1.6
 #: N-grams that one task compares with as many others.
 BLOCK = 3_000_000
 #: Word hashes kept by a task, which then starts anew.
@@ -75,11 +78,13 @@ def most_apart(size: int, threshold: Fraction) -> int:
     return math.floor(2 * size * (1 - threshold) / (1 + threshold))
 
 
-def group_signatures(ngrams: np.ndarray, threshold: Fraction) -> np.ndarray:
-    """Hashes of group contents; linked unequal sets share at least one.
+def group_signatures(ngrams: np.ndarray, threshold: Fraction) -> list[tuple[int, np.ndarray]]:
+    """Hashes of group contents, and how many of them are to spare.
 
     Sets are grouped as the largest set of their band of sizes needs, and also
-    as in the next band if a linked set can lie there.
+    as in the next band if a linked set can lie there.  Linked unequal sets share
+    a hash of one band even if each leaves out as many of that band as it has to
+    spare, chosen from the end of one order of all hashes.
     """
     size, out = len(ngrams), []
     band = math.floor(math.log(size, BAND) + 1e-9) if size else 0
@@ -93,32 +98,55 @@ def group_signatures(ngrams: np.ndarray, threshold: Fraction) -> np.ndarray:
         sums, used = np.zeros(groups, np.uint64), np.bincount(group.astype(np.int64), minlength=groups) > 0
         np.add.at(sums, group, _mixed(ngrams + np.uint64(b)))
         signatures = _mixed(sums + np.arange(groups, dtype=np.uint64) * _ODD + np.uint64(b))
-        # Of more filled groups than may differ, one is the same in a linked
-        # set.  Else an empty group may be the only one that both share.
-        out.append(signatures[used] if used.sum() > apart else signatures)
-    return np.concatenate(out) if out else np.zeros(0, np.uint64)
+        # Empty groups are the last of the order, so they go first.
+        filled = int(used.sum())
+        out.append((filled - apart - 1, signatures[used]) if filled > apart else (0, signatures))
+    return out
 
 
 def _profiles(docs: DataFrame, size: int, threshold: Fraction) -> DataFrame:
-    """``id, ngrams`` (their number), ``digest`` of the set, ``signatures``."""
+    """``id, ngrams`` (their number), ``digest`` of the set, and ``bands``.
+
+    ``bands`` holds the signatures of each band and the number to spare.
+    """
 
     def batches(incoming: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = WordHashes()
         for batch in incoming:
             sets = [table.ngrams(text, size) for text in batch.column(1).to_pylist()]
-            signatures = [group_signatures(s, threshold).view(np.int64) for s in sets]
-            ends = np.cumsum([0, *map(len, signatures)])
+            bands = [group_signatures(s, threshold) for s in sets]
+            flat = [band for found in bands for band in found]
+            hashes = np.concatenate([np.zeros(0, np.uint64), *(signatures for _, signatures in flat)]).view(np.int64)
+            lists = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *(len(s) for _, s in flat)]), pa.int32()), pa.array(hashes))
+            each = pa.StructArray.from_arrays([pa.array([spare for spare, _ in flat], pa.int32()), lists], ["spare", "signatures"])
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column(0),
                     pa.array([len(s) for s in sets], pa.int64()),
                     pa.array([xxhash.xxh3_128_digest(s.tobytes()) for s in sets], pa.binary()),
-                    pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(signatures))),
+                    pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, bands)]), pa.int32()), each),
                 ],
-                ["id", "ngrams", "digest", "signatures"],
+                ["id", "ngrams", "digest", "bands"],
             )
 
-    return docs.mapInArrow(batches, "id long, ngrams long, digest binary, signatures array<long>")
+    return docs.mapInArrow(batches, "id long, ngrams long, digest binary, bands array<struct<spare: int, signatures: array<long>>>")
+
+
+def _shared_groups(profiles: DataFrame) -> DataFrame:
+    """``a, b``: sets to compare, each tied to the first one with an equal group.
+
+    Groups of one set alone come first in the order of groups, then the others
+    by the number of documents that have them.
+    """
+    group = Window.partitionBy("signature")
+    bands = profiles.select(F.xxhash64("digest").alias("node"), F.posexplode("bands").alias("band", "of"))
+    groups = bands.select("node", F.struct("band", "of.spare").alias("band"), F.explode("of.signatures").alias("signature"))
+    shared = groups.select(
+        "node", "band", "signature", F.min("node").over(group).alias("first"), F.max("node").over(group).alias("last"), F.count("*").over(group).alias("rows")
+    ).where("first <> last")
+    common = shared.groupBy("node", "band").agg(F.array_sort(F.collect_set(F.struct("rows", "signature", "first"))).alias("groups"))
+    kept = F.slice("groups", F.lit(1), F.greatest(F.size("groups") - F.col("band.spare"), F.lit(0)))
+    return common.select(F.explode(kept).alias("group"), "node").select(F.col("group.first").alias("a"), F.col("node").alias("b"))
 
 
 def linked_sets(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray, threshold: Fraction) -> np.ndarray:
@@ -167,13 +195,10 @@ def jaccard_groups(docs: DataFrame, size: int = 5, threshold: str = "0.8", key:
     texts = docs.select(F.col(key).alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     profiles = staged(_profiles(texts, size, limit), "ngram_profiles")
     # Equal sets are compared once; 64 bits of the digest suffice to find families.
-    node = F.xxhash64("digest")
-    groups = profiles.select(node.alias("node"), F.explode("signatures").alias("signature"))
-    first = F.min("node").over(Window.partitionBy("signature"))
-    families = connected_components(groups.select(first.alias("a"), F.col("node").alias("b")))
+    families = connected_components(_shared_groups(profiles))
     sets = profiles.where("ngrams > 0").groupBy("digest").agg(F.min("id").alias("id"), F.first("ngrams").alias("ngrams"))
     members = staged(
-        sets.withColumn("node", node).join(families.withColumnRenamed("component", "family"), "node").select("family", "id", "ngrams"), "ngram_families"
+        sets.withColumn("node", F.xxhash64("digest")).join(families.withColumnRenamed("component", "family"), "node").select("family", "id", "ngrams"), "ngram_families"
     )
     sizes = members.groupBy("family").agg(F.sum("ngrams").alias("total"))
     blocks = F.ceil(F.col("total") / BLOCK).cast("int")
