@@ -38,7 +38,7 @@ COUNTS = 64
 #: Sizes of sets from one band of sizes to the next.
 BAND = 1.35
 #: Groups for each one needed, so that the most common ones can be left out.
-SPARE = 1.6
+SPARE = 1.25
 #: N-grams that one task compares with as many others.
 BLOCK = 3_000_000
 #: Word hashes kept by a task, which then starts anew.
@@ -98,6 +98,7 @@ def group_signatures(ngrams: np.ndarray, threshold: Fraction) -> list[tuple[int,
         sums, used = np.zeros(groups, np.uint64), np.bincount(group.astype(np.int64), minlength=groups) > 0
         np.add.at(sums, group, _mixed(ngrams + np.uint64(b)))
         signatures = _mixed(sums + np.arange(groups, dtype=np.uint64) * _ODD + np.uint64(b))
+        signatures = signatures & ~np.uint64(1) | np.uint64(b % 2)  # tells a set's two bands apart
         # Empty groups are the last of the order, so they go first.
         filled = int(used.sum())
         out.append((filled - apart - 1, signatures[used]) if filled > apart else (0, signatures))
@@ -139,13 +140,13 @@ def _shared_groups(profiles: DataFrame) -> DataFrame:
     by the number of documents that have them.
     """
     group = Window.partitionBy("signature")
-    bands = profiles.select(F.xxhash64("digest").alias("node"), F.posexplode("bands").alias("band", "of"))
-    groups = bands.select("node", F.struct("band", "of.spare").alias("band"), F.explode("of.signatures").alias("signature"))
+    bands = profiles.select(F.xxhash64("digest").alias("node"), F.explode("bands").alias("band"))
+    groups = bands.select("node", "band.spare", F.explode("band.signatures").alias("signature"))
     shared = groups.select(
-        "node", "band", "signature", F.min("node").over(group).alias("first"), F.max("node").over(group).alias("last"), F.count("*").over(group).alias("rows")
+        "node", "spare", "signature", F.min("node").over(group).alias("first"), F.max("node").over(group).alias("last"), F.count("*").over(group).alias("rows")
     ).where("first <> last")
-    common = shared.groupBy("node", "band").agg(F.array_sort(F.collect_set(F.struct("rows", "signature", "first"))).alias("groups"))
-    kept = F.slice("groups", F.lit(1), F.greatest(F.size("groups") - F.col("band.spare"), F.lit(0)))
+    common = shared.groupBy("node", "spare", F.col("signature").bitwiseAND(1).alias("band")).agg(F.array_sort(F.collect_set(F.struct("rows", "signature", "first"))).alias("groups"))
+    kept = F.slice("groups", F.lit(1), F.greatest(F.size("groups") - F.col("spare"), F.lit(0)))
     return common.select(F.explode(kept).alias("group"), "node").select(F.col("group.first").alias("a"), F.col("node").alias("b"))
 
 
