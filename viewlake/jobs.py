@@ -403,7 +403,8 @@ def _message_stream(spark: SparkSession, folder: str):
     from viewlake.streaming.speed import message_stream
 
     path = tables.exact_glob(tables.table_path(folder, tables.STREAM_MESSAGES))
-    return message_stream(spark, path, parallelism=spark.sparkContext.defaultParallelism)
+    parallelism = tables.missing_parallelism(tables.read_table(spark, folder, tables.STREAM_MESSAGES))
+    return message_stream(spark, path, parallelism=parallelism)
 
 
 def _run_view(spark: SparkSession, name: str, start_fn, read_fn, folder: str, **kw) -> DataFrame:

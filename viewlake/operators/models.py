@@ -16,6 +16,9 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from viewlake.session import run_folder
+from viewlake.sources.sinks import write_table
+
 
 def _first_last(silver: DataFrame) -> DataFrame:
     """Per video: first and last observed day with their readings."""
@@ -56,6 +59,8 @@ def engagement_clusters(silver: DataFrame, k: int = 4, seed: int = 7) -> DataFra
     """Segment videos by engagement profile with k-means on standardised
     features; videos with a missing rate are left out."""
     prof = engagement_profile(silver).dropna(subset=["views_growth", "like_rate", "comment_rate"])
+    # Stored, since scaling, clustering and the result all read it.
+    prof = write_table(prof, run_folder(silver.sparkSession, "engagement_profile"))
     assembler = VectorAssembler(inputCols=["views_growth", "like_rate", "comment_rate"], outputCol="_raw")
     scaler = StandardScaler(inputCol="_raw", outputCol="_features", withMean=True, withStd=True)
     km = KMeans(k=k, seed=seed, featuresCol="_features", predictionCol="segment")
@@ -95,10 +100,11 @@ FEATURES = ["log_views_0", "like_rate_0", "comment_rate_0", "age_days_0", "messa
 
 def viral_labels(features: DataFrame, quantile: float = 0.9) -> DataFrame:
     """Label videos observed on two or more days: viral when their growth
-    ratio (last over first views) is in the top ``1 - quantile``."""
+    ratio (last over first views) is in the top ``1 - quantile`` of the
+    training videos (``split`` is ``train``)."""
     ratio = F.log1p(F.col("last_views").cast("double")) - F.log1p(F.col("first_views").cast("double"))
     labelled = features.where(F.col("days") >= 2).withColumn("_ratio", ratio)
-    cut = labelled.approxQuantile("_ratio", [quantile], 0.001)
+    cut = labelled.where(F.col("split") == "train").approxQuantile("_ratio", [quantile], 0.001)
     threshold = cut[0] if cut else 0.0
     return labelled.withColumn("label", (F.col("_ratio") >= F.lit(threshold)).cast("double")).drop("_ratio")
 
@@ -115,8 +121,10 @@ def viral_video_classifier(silver: DataFrame, parsed_messages: DataFrame) -> tup
     Returns the scores (video_id, viral_probability, predicted, label,
     split) and the area under the ROC curve on the held-out videos.
     """
-    feats = early_features(silver, parsed_messages)
-    labelled = holdout_split(viral_labels(feats))
+    # Stored, since the threshold, the fit, its check and the scores all read them.
+    stored = run_folder(silver.sparkSession, "viral_features")
+    feats = holdout_split(write_table(early_features(silver, parsed_messages), stored))
+    labelled = viral_labels(feats)
     train = labelled.where(F.col("split") == "train")
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="_raw", handleInvalid="skip")
     scaler = StandardScaler(inputCol="_raw", outputCol="_features", withMean=True, withStd=True)
@@ -126,7 +134,7 @@ def viral_video_classifier(silver: DataFrame, parsed_messages: DataFrame) -> tup
     auc = None
     if test.select("label").distinct().count() == 2:
         auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction").evaluate(test)
-    scored = model.transform(holdout_split(feats)).join(labelled.select("video_id", "label"), "video_id", "left")
+    scored = model.transform(feats).join(labelled.select("video_id", "label"), "video_id", "left")
     out = scored.select(
         "video_id",
         vector_to_array("probability")[1].alias("viral_probability"),

@@ -7,6 +7,7 @@ Parquet scan, so callers just select what they need.
 
 from __future__ import annotations
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 SNAPSHOT_FILES = "snapshot_files"
@@ -42,13 +43,19 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     dealt round-robin; a scan that is already split - any table of real
     size - is returned as it is, with no shuffle.
     """
+    target = missing_parallelism(df, min_partitions)
+    return df.repartition(target) if target else df
+
+
+def missing_parallelism(df: DataFrame, min_partitions: int | None = None) -> int | None:
+    """Tasks to deal a scan's rows over, or None if it has enough pieces."""
     try:
         target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
         pieces = df.rdd.getNumPartitions()
-    except Exception:
+    except PySparkException:
         # Sessions without RDD access (Spark Connect) keep the scan as it is.
-        return df
-    return df if pieces >= target else df.repartition(target)
+        return None
+    return None if pieces >= target else target
 
 
 def snapshot_files(spark: SparkSession, folder: str) -> DataFrame:
