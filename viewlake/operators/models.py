@@ -13,25 +13,32 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from viewlake.functions import utc_date
 from viewlake.session import run_folder
 from viewlake.sources.sinks import write_table
 
+#: Days after a video's first sighting in which its growth counts as viral or not.
+HORIZON = 7
 
-def _first_last(silver: DataFrame) -> DataFrame:
-    """Per video: first and last observed day with their readings."""
+
+def _first_last(silver: DataFrame, within: int | None = None) -> DataFrame:
+    """Per video: first and last observed day with their readings, the last
+    one at most ``within`` days after the first."""
     real = silver.where(
         F.col("snapshot_date").isNotNull()
         & ~F.array_contains("imputed", "view_count")
         & (F.col("view_count") >= 0)
     )
+    if within is not None:
+        first = F.min("snapshot_date").over(Window.partitionBy("video_id"))
+        real = real.withColumn("_since", F.datediff("snapshot_date", first)).where(F.col("_since") <= within)
     reading = F.struct("snapshot_date", "view_count", "like_count", "comment_count", "imputed", "snapshot_ts", "published_at")
     return real.groupBy("video_id").agg(
         F.min(reading).alias("first"),
         F.max(reading).alias("last"),
-        F.count(F.lit(1)).alias("days"),
     )
 
 
@@ -72,8 +79,12 @@ def engagement_clusters(silver: DataFrame, k: int = 4, seed: int = 7) -> DataFra
 
 def early_features(silver: DataFrame, parsed_messages: DataFrame) -> DataFrame:
     """Per video, what is known at its first observed day: views (log),
-    like and comment rates, age in days, and stream activity on that day."""
-    fl = _first_last(silver)
+    like and comment rates, age in days, and stream activity on that day.
+
+    ``last_views`` is the newest reading of the ``HORIZON`` days that follow
+    and ``span`` the days up to it.
+    """
+    fl = _first_last(silver, HORIZON)
     first_day = fl.select(
         "video_id",
         F.col("first.snapshot_date").alias("first_date"),
@@ -85,10 +96,8 @@ def early_features(silver: DataFrame, parsed_messages: DataFrame) -> DataFrame:
         ).alias("age_days_0"),
         F.col("first.view_count").alias("first_views"),
         F.col("last.view_count").alias("last_views"),
-        "days",
+        F.datediff("last.snapshot_date", "first.snapshot_date").alias("span"),
     )
-    from viewlake.functions import utc_date
-
     activity = parsed_messages.groupBy("video_id", utc_date("event_time").alias("first_date")).agg(
         F.count(F.lit(1)).alias("messages_0")
     )
@@ -99,11 +108,14 @@ FEATURES = ["log_views_0", "like_rate_0", "comment_rate_0", "age_days_0", "messa
 
 
 def viral_labels(features: DataFrame, quantile: float = 0.9) -> DataFrame:
-    """Label videos observed on two or more days: viral when their growth
-    ratio (last over first views) is in the top ``1 - quantile`` of the
-    training videos (``split`` is ``train``)."""
-    ratio = F.log1p(F.col("last_views").cast("double")) - F.log1p(F.col("first_views").cast("double"))
-    labelled = features.where(F.col("days") >= 2).withColumn("_ratio", ratio)
+    """Label videos seen again within ``HORIZON`` days of their first sighting.
+
+    A video is viral when its daily growth in those days (difference of log
+    views, per day) is in the top ``1 - quantile`` of the training videos
+    (``split`` is ``train``).  How long it was watched later doesn't matter.
+    """
+    growth = F.log1p(F.col("last_views").cast("double")) - F.log1p(F.col("first_views").cast("double"))
+    labelled = features.where(F.col("span") > 0).withColumn("_ratio", growth / F.col("span"))
     cut = labelled.where(F.col("split") == "train").approxQuantile("_ratio", [quantile], 0.001)
     threshold = cut[0] if cut else 0.0
     return labelled.withColumn("label", (F.col("_ratio") >= F.lit(threshold)).cast("double")).drop("_ratio")

@@ -341,15 +341,11 @@ def channel_engagement_trend(silver: DataFrame) -> DataFrame:
         F.sum(F.when(clean, F.col("like_count") + F.col("comment_count"))).alias("_eng"),
         F.sum(F.when(clean, F.col("view_count"))).alias("_views"),
     ).withColumn("engagement_rate", F.when(F.col("_views") != 0, F.col("_eng") / F.col("_views")))
-    prev = weekly.select(
-        F.col("channel_title").alias("_ch"),
-        F.date_add("week_start", 7).alias("_wk"),
-        F.col("engagement_rate").alias("prev_engagement_rate"),
-    )
-    joined = weekly.join(
-        prev, weekly["channel_title"].eqNullSafe(prev["_ch"]) & (weekly["week_start"] == prev["_wk"]), "left"
-    )
-    return joined.select(
+    # One row per channel and week is left, so looking back is cheap and reads the input once.
+    in_order = Window.partitionBy("channel_title").orderBy("week_start")
+    follows = F.lag("week_start").over(in_order) == F.date_sub("week_start", 7)
+    prev = F.when(follows, F.lag("engagement_rate").over(in_order))
+    return weekly.withColumn("prev_engagement_rate", prev).select(
         "channel_title",
         "week_start",
         "videos",
