@@ -15,6 +15,7 @@ from viewlake.operators import search
 from viewlake.plans import harvest
 from viewlake.sources import sinks, tables
 from viewlake.session import object_store_options
+from viewlake.streaming.runner import newest_revisions
 
 
 def test_harvest_writes_one_snapshot_file(spark, scratch_dir):
@@ -213,6 +214,20 @@ def test_jdbc_options_keep_table_definition():
     assert opts["truncate"] == "true" and opts["dbtable"] == "gold.daily_stats" and opts["user"] == "u"
 
 
+def test_database_tables_get_only_their_columns(spark):
+    # Made-up address for the test; nothing connects to it.
+    gold = spark.createDataFrame([("v", "c", 1)], "video_id string, category string, total_views long")
+    table = sinks.JdbcTarget("jdbc:postgresql://db:5432/lake", "gold.daily_stats", columns=("video_id", "total_views", "updated_at"))
+    assert sinks.fitting_columns(gold, table).columns == ["video_id", "total_views"]
+    assert sinks.fitting_columns(gold, sinks.JdbcTarget(table.url, table.table)).columns == gold.columns
+
+
+def test_newest_revisions_of_a_table_without_batch_ids(spark):
+    rows = spark.createDataFrame([("v", 5, 1), ("v", 3, 2), ("v", 3, 2), (None, 7, 1)], "video_id string, total_views long, updated_at long")
+    found = newest_revisions(rows, ["video_id"], "updated_at").collect()
+    assert {(r.video_id, r.total_views, r.updated_at) for r in found} == {("v", 3, 2), (None, 7, 1)}
+
+
 def test_object_store_options():
     opts = object_store_options("http://store:9000")
     assert opts["spark.hadoop.fs.s3a.endpoint"] == "http://store:9000"

@@ -48,13 +48,18 @@ def read_silver(spark: SparkSession, path: str) -> DataFrame:
 
 @dataclass
 class JdbcTarget:
-    """A serving table in a relational database."""
+    """A serving table in a relational database.
+
+    ``columns`` are those that the table declares; others aren't sent.  When
+    empty, all are.
+    """
 
     url: str
     table: str
     properties: dict = field(default_factory=dict)
     batch_size: int = 10_000
     num_partitions: int = 8
+    columns: tuple[str, ...] = ()
 
 
 def jdbc_write_options(target: JdbcTarget, truncate: bool) -> dict[str, str]:
@@ -75,6 +80,16 @@ def jdbc_write_options(target: JdbcTarget, truncate: bool) -> dict[str, str]:
     return opts
 
 
+def fitting_columns(df: DataFrame, target: JdbcTarget) -> DataFrame:
+    """The columns of ``df`` that the table has."""
+    return df.select(*[c for c in df.columns if not target.columns or c in target.columns])
+
+
+def append_rows(df: DataFrame, target: JdbcTarget) -> None:
+    """Add rows to a database table."""
+    fitting_columns(df, target).write.format("jdbc").options(**jdbc_write_options(target, False)).mode("append").save()
+
+
 def write_gold(df: DataFrame, target: str | JdbcTarget) -> None:
     """Replace the gold serving table with ``df``.
 
@@ -82,7 +97,7 @@ def write_gold(df: DataFrame, target: str | JdbcTarget) -> None:
     """
     out = df.select(*schemas.GOLD_COLUMNS)
     if isinstance(target, JdbcTarget):
-        out.write.format("jdbc").options(**jdbc_write_options(target, True)).mode("overwrite").save()
+        fitting_columns(out, target).write.format("jdbc").options(**jdbc_write_options(target, True)).mode("overwrite").save()
     else:
         out.write.mode("overwrite").parquet(target)
 
