@@ -1,9 +1,10 @@
 """Operators on whole tables: URLs, shards, mixes, vectors, conversations."""
 
+import hashlib
 import random
 
 from pyspark.sql import functions as F
-from viewlake.llm import chat_examples, embedding_dedup, mixing, sharding, url_filter
+from viewlake.llm import chat_examples, embedding_dedup, mixing, queries, sharding, url_filter
 
 
 def test_rules_and_model_judge_urls(spark):
@@ -76,3 +77,21 @@ def test_conversations_read_back(spark):
     shown = spark.createDataFrame([(t,) for t in learnt], "t string").select(chat_examples.unescape(F.col("t")).alias("t"))
     assert [r.t for r in shown.collect()] == ["[/INST]|>", "b"]
     assert not any(mark in learnt[0] for mark in chat_examples.CONTROL)
+
+
+def test_every_reply_brings_its_whole_context(spark):
+    # Made-up turns.
+    turns = [(1, 0, "user", "a<|b"), (1, 1, "assistant", "[INST]c"), (1, 2, "user", "d"), (1, 3, "assistant", "e"), (1, 4, "user", "f"), (2, 0, "user", "x")]
+    conversations = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")
+    texts = {
+        1: ["<|user|>\na&lt;|b<|end|>\n<|assistant|>\n&lsqb;INST]c<|end|>\n"],
+        2: [],
+    }
+    texts[1].append(texts[1][0] + "<|user|>\nd<|end|>\n<|assistant|>\ne<|end|>\n")
+    found = chat_examples.example_texts(chat_examples.chat_pieces(conversations)).orderBy("target").collect()
+    assert [r.text for r in found] == texts[1]
+    rows = {r.conv_id: r for r in queries.conversation_examples(conversations).collect()}
+    for conv, examples in texts.items():
+        assert (rows[conv].examples, rows[conv].formatted_chars) == (len(examples), sum(map(len, examples)))
+    assert rows[1].loss_sha256 == hashlib.sha256(b"[INST]ce").hexdigest() and rows[2].loss_chars == 0
+    assert rows[1].turns_sha256 == hashlib.sha256(b"user\na<|b\nassistant\n[INST]c\nuser\nd\nassistant\ne\nuser\nf\n").hexdigest()

@@ -2,10 +2,10 @@
 
 Every assistant turn is the target of its own example; all turns before it are
 its context, and only the reply counts for the loss.  The examples of a
-conversation are prefixes of one text, so that text is kept once, as a piece
-per turn, and an example is the stretch of it that ends with its reply.  Their
-size then grows with the conversation, not with its square;
-``example_texts`` writes them out in full.
+conversation are prefixes of one text, so that text is put together once, from
+a piece per turn, and each example is cut from it.  Together they grow with the
+square of the number of turns; they are written out one at a time, so memory
+follows the conversation.
 """
 
 from __future__ import annotations
@@ -76,30 +76,34 @@ def chat_pieces(turns: DataFrame) -> DataFrame:
     )
 
 
-def chat_examples(pieces: DataFrame) -> DataFrame:
-    """One row per example: the conversation's text up to ``text_end``, with
-    the loss on ``loss_start`` to ``loss_end``."""
-    return pieces.where("trainable").select(
-        "conv_id",
-        F.col("position").alias("target"),
-        (F.col("start") + F.length("piece")).alias("text_end"),
-        F.col("reply_start").alias("loss_start"),
-        F.col("reply_end").alias("loss_end"),
-    )
-
-
 def conversation_texts(pieces: DataFrame) -> DataFrame:
-    """``conv_id, formatted``: each conversation's pieces in order."""
-    ordered = F.array_sort(F.collect_list(F.struct("position", "piece")))
-    return pieces.groupBy("conv_id").agg(F.array_join(F.transform(ordered, lambda p: p["piece"]), "").alias("formatted"))
+    """``conv_id, turns, formatted``: each conversation's pieces in order, and
+    the text that they make."""
+    columns = [c for c in pieces.columns if c not in ("conv_id", "position")]
+    turns = pieces.groupBy("conv_id").agg(F.array_sort(F.collect_list(F.struct("position", *columns))).alias("turns"))
+    return turns.withColumn("formatted", F.array_join(F.transform("turns", lambda t: t["piece"]), ""))
 
 
-def example_texts(pieces: DataFrame) -> DataFrame:
-    """``chat_examples`` with the whole ``text`` of each.
+def with_examples(texts: DataFrame) -> DataFrame:
+    """Expand ``conversation_texts`` to one row per example.
 
-    Repeats a conversation's text once per reply; meant for conversations of
-    ordinary length.
+    ``example`` takes the place of ``turns`` and ``formatted``; it holds
+    ``target, text, loss_start, loss_end``.  The text is the conversation up to
+    the end of the target turn, and the loss is on the reply alone.  A
+    conversation without replies keeps one row, whose ``example`` is null.
     """
-    return chat_examples(pieces).join(conversation_texts(pieces), "conv_id").select(
-        "conv_id", "target", F.substring("formatted", F.lit(1), F.col("text_end").cast("int")).alias("text"), "loss_start", "loss_end"
+    others = [c for c in texts.columns if c not in ("turns", "formatted")]
+    replies = texts.select(*others, "formatted", F.explode_outer(F.filter("turns", lambda t: t["trainable"])).alias("reply"))
+    end = (F.col("reply.start") + F.length("reply.piece")).cast("int")
+    example = F.struct(
+        F.col("reply.position").alias("target"),
+        F.substring("formatted", F.lit(1), end).alias("text"),
+        F.col("reply.reply_start").alias("loss_start"),
+        F.col("reply.reply_end").alias("loss_end"),
     )
+    return replies.select(*others, F.when(F.col("reply").isNotNull(), example).alias("example"))
+
+
+def example_texts(pieces: DataFrame) -> DataFrame:
+    """``conv_id, target, text, loss_start, loss_end`` of every example."""
+    return with_examples(conversation_texts(pieces)).where("example is not null").select("conv_id", "example.*")

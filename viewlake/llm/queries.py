@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewlake.llm import chat_examples, embedding_dedup, jaccard_join, mixing, piece_encoding, quality_rules, repeated_spans, secret_ledger, sharding, url_filter
@@ -69,29 +69,36 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def conversation_examples(conversations: DataFrame) -> DataFrame:
     """What the training examples of each conversation say, read back.
 
-    Roles and texts are taken from the formatted pieces, and the trained text
-    from the stretches under the loss.
+    Roles and texts are taken from the formatted conversation.  The trained
+    text and ``formatted_chars`` come from the examples, each with its whole
+    context.
     """
-    pieces = chat_examples.chat_pieces(conversations)
-    body = F.substring("piece", (F.col("reply_start") - F.col("start") + 1).cast("int"), (F.col("reply_end") - F.col("reply_start")).cast("int"))
-    read = pieces.select(
-        "conv_id",
-        F.length("piece").alias("chars"),
-        F.struct("position", chat_examples.role_in(F.col("piece")).alias("role"), chat_examples.unescape(body).alias("text"), "trainable").alias("turn"),
-    )
-    turns = read.groupBy("conv_id").agg(
-        F.array_sort(F.collect_list("turn")).alias("turns"), F.sum("chars").alias("formatted_chars")
-    )
-    said = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
-    learnt = F.array_join(F.transform(F.filter("turns", lambda t: t["trainable"]), lambda t: t["text"]), "")
-    return turns.select(
-        "conv_id",
-        F.size("turns").cast("long").alias("n_turns"),
-        F.sha2(said, 256).alias("turns_sha256"),
-        F.length(learnt).cast("long").alias("loss_chars"),
-        F.sha2(learnt, 256).alias("loss_sha256"),
-        "formatted_chars",
-        F.size(F.filter("turns", lambda t: t["trainable"])).alias("examples"),
+    texts = chat_examples.conversation_texts(chat_examples.chat_pieces(conversations))
+
+    def turn_said(t: Column) -> Column:
+        body = F.substring(t["piece"], (t["reply_start"] - t["start"] + 1).cast("int"), (t["reply_end"] - t["reply_start"]).cast("int"))
+        return F.concat(chat_examples.role_in(t["piece"]), F.lit("\n"), chat_examples.unescape(body), F.lit("\n"))
+
+    said = F.sha2(F.array_join(F.transform("turns", turn_said), ""), 256)
+    examples = chat_examples.with_examples(texts.withColumns({"n_turns": F.size("turns").cast("long"), "turns_sha256": said}))
+    example = F.col("example")
+    reply = F.substring(example["text"], (example["loss_start"] + 1).cast("int"), (example["loss_end"] - example["loss_start"]).cast("int"))
+    read = F.struct(example["target"].alias("target"), chat_examples.unescape(reply).alias("text"), F.length(example["text"]).alias("chars"))
+    # The generator keeps whole example texts out of the rows that are grouped.
+    replies = examples.select("conv_id", "n_turns", "turns_sha256", F.explode(F.array(F.when(example.isNotNull(), read))).alias("read"))
+    learnt = F.array_join(F.transform("replies", lambda r: r["text"]), "")
+    return (
+        replies.groupBy("conv_id", "n_turns", "turns_sha256")
+        .agg(F.array_sort(F.collect_list("read")).alias("replies"), F.coalesce(F.sum("read.chars"), F.lit(0)).cast("long").alias("formatted_chars"))
+        .select(
+            "conv_id",
+            "n_turns",
+            "turns_sha256",
+            F.length(learnt).cast("long").alias("loss_chars"),
+            F.sha2(learnt, 256).alias("loss_sha256"),
+            "formatted_chars",
+            F.size("replies").alias("examples"),
+        )
     )
 
 
