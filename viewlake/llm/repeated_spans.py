@@ -11,6 +11,8 @@ equal stretches always share a covered place at the same offset.
 2. Only keys met in different contexts are left, at the edges of copies.  One
    text per distinct context is compared, a bucket of keys at a time, start by
    start, so the work follows the number of contexts and never their pairs.
+   The contexts of a very common key are never brought together: they are
+   hashed in batches, and Spark counts equal hashes.
 3. The repeated parts are joined back to every place with that context and
    merged for each document.
 """
@@ -22,7 +24,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewlake.llm.staging import staged
@@ -34,8 +36,10 @@ KEY = 64
 STEP = 200_000
 #: Contexts sent to one call.
 BUNDLE = 256
-#: Contexts of one key beyond which its offsets are dealt to several tasks.
-MOST_CONTEXTS = 4096
+#: Places of one key beyond which its contexts are not compared in one task.
+MOST_PLACES = 16_384
+#: Neighbouring offsets that are judged together first for such a key.
+RANGE = 24
 
 _BASE = 0x9E3779B97F4A7C15
 _VALUES = np.random.default_rng(11).integers(1, 2**64, 256, np.uint64)
@@ -124,13 +128,12 @@ def _repeated_parts(rows: pd.DataFrame, length: int) -> pd.DataFrame:
     """Parts of each context, from its covered place, that other contexts of
     the same key repeat: ``key, context, start, end``.
 
-    Equal strings share a place at one offset, so each offset is judged alone,
-    and ``rows`` may ask for every ``slices``-th offset from ``slice`` on.
+    Equal strings share a place at one offset, so each offset is judged alone.
     """
     bounds = np.cumsum([0, *map(len, rows["text"])])
     hashes = Hasher(np.frombuffer(b"".join(rows["text"]), np.uint8))
     key, context = rows["key"].to_numpy(), rows["context"].to_numpy()
-    back = np.arange(rows["slice"].iloc[0], length - KEY + 1, rows["slices"].iloc[0])
+    back = np.arange(length - KEY + 1)
     repeated = np.zeros((len(rows), len(back)), bool)
     step = max(1, STEP // len(rows))
     for some in (slice(i, i + step) for i in range(0, len(back), step)):
@@ -151,6 +154,66 @@ def _repeated_parts(rows: pd.DataFrame, length: int) -> pd.DataFrame:
     return pd.DataFrame({"key": key[owner[first]], "context": context[owner[first]], "start": start[first], "end": start[last] + length})
 
 
+def _laid_out(rows: pd.DataFrame) -> tuple:
+    """Hashes of the texts end to end, the covered place in each, and its bounds."""
+    bounds = np.cumsum([0, *map(len, rows["text"])])
+    low = rows["low"].to_numpy(np.int64)
+    return Hasher(np.frombuffer(b"".join(rows["text"]), np.uint8)), bounds[:-1] - low, low, low + np.diff(bounds)
+
+
+def _range_hashes(batches: Iterator[pd.DataFrame], length: int) -> Iterator[pd.DataFrame]:
+    """For each context and range of offsets, ``first`` and ``last`` offset that
+    fit, and hashes of what all their strings share and of all they cover."""
+    for rows in batches:
+        hashes, place, low, high = _laid_out(rows)
+        for near in range(0, length - KEY + 1, RANGE):
+            far = min(near + RANGE, length - KEY + 1) - 1
+            first, last = np.maximum(near, length - high), np.minimum(far, -low)
+            fit = np.flatnonzero(first <= last)
+            first, last, at = first[fit], last[fit], place[fit]
+            shared = hashes(at - near, at + length - far) + np.uint64(near * _BASE % 2**64)
+            covered = hashes(at - last, at + length - first) + (first << 32 | last).astype(np.uint64) * np.uint64(_BASE)
+            columns = {"first": first, "last": last, "shared": shared.view(np.int64), "covered": covered.view(np.int64)}
+            yield pd.DataFrame({"key": rows["key"].to_numpy()[fit], "context": rows["context"].to_numpy()[fit], **columns})
+
+
+def _start_hashes(batches: Iterator[pd.DataFrame], length: int) -> Iterator[pd.DataFrame]:
+    """The hash of every string from offset ``first`` to ``last``."""
+    for rows in batches:
+        hashes, place, _, _ = _laid_out(rows)
+        first = rows["first"].to_numpy(np.int64)
+        count = rows["last"].to_numpy(np.int64) - first + 1
+        owner = np.repeat(np.arange(len(rows)), count)
+        back = np.arange(len(owner)) - (np.cumsum(count) - count - first)[owner]
+        at = place[owner] - back
+        value = hashes(at, at + length) + back.astype(np.uint64) * np.uint64(_BASE)
+        yield pd.DataFrame({"key": rows["key"].to_numpy()[owner], "context": rows["context"].to_numpy()[owner], "start": -back, "value": value.view(np.int64)})
+
+
+def _common_parts(texts: DataFrame, length: int) -> DataFrame:
+    """``_repeated_parts`` for keys with any number of contexts.
+
+    Takes ``key, context, low, text``.  Offsets are judged by ranges first.  If
+    two contexts agree in all that a range covers, all its strings are repeated;
+    if none agrees in what they share, none is.  Single strings are hashed only
+    for ranges in between, and for one context of each that agree, which others
+    may repeat in part.
+    """
+    ranges = staged(
+        texts.mapInPandas(lambda b: _range_hashes(b, length), "key long, context long, first long, last long, shared long, covered long"), "context_ranges"
+    )
+    several = lambda rows, value: rows.groupBy("key", value).agg(F.count("*").alias("met"), F.min("context").alias("head")).where("met > 1")
+    open_ranges = ranges.join(several(ranges, "shared").select("key", "shared"), ["key", "shared"], "left_semi")
+    judged = staged(open_ranges.join(several(ranges, "covered"), ["key", "covered"], "left").select("key", "context", "first", "last", "head"), "judged_ranges")
+    whole = judged.where("head is not null").select("key", "context", (-F.col("last")).alias("start"), (length - F.col("first")).alias("end"))
+    single = judged.where("head is null or head = context").select("key", "context", "first", "last").hint("merge").join(texts, ["key", "context"])
+    starts = staged(single.mapInPandas(lambda b: _start_hashes(b, length), "key long, context long, start long, value long"), "context_starts")
+    repeated = starts.join(several(starts, "value").select("key", "value"), ["key", "value"], "left_semi")
+    found = whole.unionByName(repeated.select("key", "context", "start", (F.col("start") + length).alias("end")))
+    # All strings through a place hold its key, so they make one part.
+    return found.groupBy("key", "context").agg(F.min("start").alias("start"), F.max("end").alias("end"))
+
+
 def _merged(spans: Column) -> Column:
     """Sorted spans with those that touch or overlap joined."""
     kind = "array<struct<start: bigint, end: bigint>>"
@@ -175,26 +238,22 @@ def repeated_spans(docs: DataFrame, length: int = 400, key: str = "doc_id", text
     texts = docs.select(F.col(key).alias("id"), F.coalesce(F.col(text), F.lit("")).cast("binary").alias("bytes"))
     places = staged(_places(texts, length), "covered_places")
     contexts = places.groupBy("key", "context").agg(F.count("*").alias("copies"), F.min(F.struct("id", "place", "low", "high")).alias("one"))
-    met = F.count("*").over(Window.partitionBy("key"))
-    contexts = staged(contexts.withColumn("contexts", met).where("copies > 1 or contexts > 1"), "place_contexts")
+    keys = places.groupBy("key").agg(F.count("*").alias("places"), F.min("context").alias("least"), F.max("context").alias("most"))
+    keys = keys.where("least <> most").select("key", "places")
+    contexts = staged(contexts.hint("merge").join(keys, "key", "left").where("copies > 1 or places is not null"), "place_contexts")
     whole = contexts.where("copies > 1").select("key", "context", F.col("one.low").cast("long").alias("start"), F.col("one.high").cast("long").alias("end"))
-    edges = contexts.where("contexts > 1")
-    bundles = 1 + edges.count() // BUNDLE
-    # A key with many contexts goes to several tasks, each with some offsets.
-    slices = F.least(F.ceil(F.col("contexts") / MOST_CONTEXTS), F.lit(length - KEY + 1)).cast("int")
-    edges = edges.select("key", "context", "one.*", slices.alias("slices")).withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
-    pieces = edges.hint("merge").join(texts, "id").select(
-        F.pmod(F.xxhash64("key", "slice"), F.lit(bundles)).alias("bundle"),
-        "slices",
-        "slice",
-        "key",
-        "context",
-        "low",
-        F.expr("substring(bytes, place + low + 1, high - low)").alias("text"),
-    )
-    parts = pieces.groupBy("bundle", "slices", "slice").applyInPandas(
-        lambda p: _repeated_parts(p, length), "key long, context long, start long, end long"
-    )
+    common = F.col("places") > MOST_PLACES
+    n_edges, n_common = contexts.agg(F.count("places"), F.count(F.when(common, 1))).first()
+    bundles = 1 + n_edges // BUNDLE
+
+    def with_text(edges: DataFrame) -> DataFrame:
+        text = F.expr("substring(bytes, place + low + 1, high - low)").alias("text")
+        return edges.select("key", "context", "one.*").hint("merge").join(texts, "id").select("key", "context", "low", text)
+
+    pieces = with_text(contexts.where(~common)).withColumn("bundle", F.pmod(F.xxhash64("key"), F.lit(bundles)))
+    parts = pieces.groupBy("bundle").applyInPandas(lambda p: _repeated_parts(p, length), "key long, context long, start long, end long")
+    if n_common:
+        parts = parts.unionByName(_common_parts(staged(with_text(contexts.where(common)), "common_contexts"), length))
     found = places.join(whole.unionByName(parts), ["key", "context"]).select(
         "id", F.struct((F.col("place") + F.col("start")).alias("start"), (F.col("place") + F.col("end")).alias("end")).alias("span")
     )
