@@ -150,56 +150,84 @@ def _shared_groups(profiles: DataFrame) -> DataFrame:
     return common.select(F.explode(kept).alias("group"), "node").select(F.col("group.first").alias("a"), F.col("node").alias("b"))
 
 
-def linked_sets(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray, threshold: Fraction) -> np.ndarray:
-    """For each set the first member of its group, over links between blocks.
-
-    ``left`` and ``right`` tell which sets are in either block.  Sets already
-    in one group aren't compared again.
+def linked_sets(
+    sets: list[np.ndarray], left: np.ndarray, right: np.ndarray, threshold: Fraction, copies: np.ndarray | None = None
+) -> tuple[np.ndarray, np.ndarray]:
+    """For each set the first member of its group, over links between blocks,
+    and the number of rows it links with.
+
+    ``left`` and ``right`` tell which sets are in either block, ``copies`` how
+    many rows have each set.  Without ``copies`` no links are counted, and sets
+    already in one group aren't compared again.
     """
     sizes = np.array([len(s) for s in sets])
     counts = np.stack([np.bincount((s % np.uint64(COUNTS)).astype(np.int64), minlength=COUNTS) for s in sets]).astype(np.int32)
     share = threshold / (1 + threshold)  # of both sizes together, that an overlap must reach
-    head = np.arange(len(sets))
+    head, links = np.arange(len(sets)), np.zeros(len(sets), np.int64)
+    if copies is not None:
+        numbers = np.unique(np.concatenate(sets), return_inverse=True)[1].astype(np.int32)
+        held = np.zeros(numbers.max() + 1, np.int32)
+        numbers = np.split(numbers, np.cumsum(sizes)[:-1])
     for i in range(1, len(sets)):
         other = (left[:i] & right[i]) | (right[:i] & left[i])
-        near = np.flatnonzero(other & (head[:i] != head[i]) & (sizes[:i] >= float(threshold) * sizes[i] - 1) & (sizes[i] >= float(threshold) * sizes[:i] - 1))
+        if copies is None:
+            other &= head[:i] != head[i]
+        near = np.flatnonzero(other & (sizes[:i] >= float(threshold) * sizes[i] - 1) & (sizes[i] >= float(threshold) * sizes[:i] - 1))
         bound = np.minimum(counts[near], counts[i]).sum(1)
-        for j in near[bound >= float(share) * (sizes[near] + sizes[i]) - 1e-6]:
+        near = near[bound >= float(share) * (sizes[near] + sizes[i]) - 1e-6]
+        if copies is not None and len(near):
+            held[numbers[i]] = 1
+            common = np.add.reduceat(held[np.concatenate([numbers[j] for j in near])], np.cumsum(sizes[near]) - sizes[near])
+            held[numbers[i]] = 0
+            near = near[common * threshold.denominator >= threshold.numerator * (sizes[i] + sizes[near] - common)]
+            links[i] += copies[near].sum()
+            links[near] += copies[i]
+            if (head[near] != head[i]).any():
+                tied = np.append(head[near], i)
+                head[np.isin(head, tied)] = tied.min()
+            continue
+        for j in near:
             if head[j] != head[i]:
                 common = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
                 if common * threshold.denominator >= threshold.numerator * (sizes[i] + sizes[j] - common):
                     low, high = sorted((head[i], head[j]))
                     head[head == high] = low
-    return head
+    return head, links
 
 
-def _compare(rows: pd.DataFrame, size: int, threshold: Fraction) -> pd.DataFrame:
+def _compare(rows: pd.DataFrame, size: int, threshold: Fraction, count_links: bool) -> pd.DataFrame:
     table, found = WordHashes(), []
     for (_, low, high), part in rows.groupby(["family", "low", "high"]):
         part = part.sort_values("id")
         ids, block = part["id"].to_numpy(), part["block"].to_numpy()
-        head = linked_sets([table.ngrams(t, size) for t in part["text"]], block == low, block == high, threshold)
-        tied = head != np.arange(len(ids))
-        found.append(pd.DataFrame({"a": ids[tied], "b": ids[head[tied]]}))
+        copies = part["copies"].to_numpy() if count_links else None
+        head, links = linked_sets([table.ngrams(t, size) for t in part["text"]], block == low, block == high, threshold, copies)
+        tied = (head != np.arange(len(ids))) | (links > 0)
+        found.append(pd.DataFrame({"a": ids[tied], "b": ids[head[tied]], "links": links[tied]}))
     return pd.concat(found)
 
 
-def jaccard_groups(docs: DataFrame, size: int = 5, threshold: str = "0.8", key: str = "doc_id", text: str = "text") -> DataFrame:
+def jaccard_groups(
+    docs: DataFrame, size: int = 5, threshold: str = "0.8", key: str = "doc_id", text: str = "text", count_links: bool = False
+) -> DataFrame:
     """``key, n_shingles, component_id`` of every row.
 
     Rows link when the Jaccard similarity of their sets of ``size`` words is at
     least ``threshold``, a decimal number taken exactly.  ``component_id`` is
     the smallest key reachable over links.  A text with fewer words is one
-    n-gram; null and empty texts have none and link with nothing.
+    n-gram; null and empty texts have none and link with nothing.  With
+    ``count_links``, ``n_links`` is added: the number of other rows that link
+    with the row itself.  Every pair that may link is then compared; without
+    it, only as many as the groups need.
     """
     limit = Fraction(threshold)
     texts = docs.select(F.col(key).alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     profiles = staged(_profiles(texts, size, limit), "ngram_profiles")
     # Equal sets are compared once; 64 bits of the digest suffice to find families.
     families = connected_components(_shared_groups(profiles))
-    sets = profiles.where("ngrams > 0").groupBy("digest").agg(F.min("id").alias("id"), F.first("ngrams").alias("ngrams"))
+    sets = profiles.where("ngrams > 0").groupBy("digest").agg(F.min("id").alias("id"), F.first("ngrams").alias("ngrams"), F.count("*").alias("copies"))
     members = staged(
-        sets.withColumn("node", F.xxhash64("digest")).join(families.withColumnRenamed("component", "family"), "node").select("family", "id", "ngrams"), "ngram_families"
+        sets.withColumn("node", F.xxhash64("digest")).join(families.withColumnRenamed("component", "family"), "node").select("family", "id", "ngrams", "copies"), "ngram_families"
     )
     sizes = members.groupBy("family").agg(F.sum("ngrams").alias("total"))
     blocks = F.ceil(F.col("total") / BLOCK).cast("int")
@@ -207,15 +235,24 @@ def jaccard_groups(docs: DataFrame, size: int = 5, threshold: str = "0.8", key:
         members.join(sizes, "family")
         .withColumn("block", F.pmod(F.xxhash64("id"), blocks).cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-        .select("family", "id", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+        .select("family", "id", "copies", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
     )
     bundles = 1 + (members.agg(F.sum("ngrams")).first()[0] or 0) // BLOCK
     # The members grow with the input, so they are never broadcast.
     compared = pairs.hint("merge").join(texts, "id").withColumn("bundle", F.pmod(F.xxhash64("family", "low", "high"), F.lit(bundles)))
-    links = connected_components(compared.groupBy("bundle").applyInPandas(lambda p: _compare(p, size, limit), "a long, b long"))
-    found = sets.join(links, sets["id"] == links["node"], "left").select("digest", F.coalesce("component", "id").alias("component"))
-    return profiles.join(found, "digest", "left").select(
+    links = compared.groupBy("bundle").applyInPandas(lambda p: _compare(p, size, limit, count_links), "a long, b long, links long")
+    if count_links:
+        links = staged(links, "ngram_links")
+    groups = connected_components(links.select("a", "b"))
+    found = sets.join(groups, sets["id"] == groups["node"], "left").select("digest", "id", "copies", F.coalesce("component", "id").alias("component"))
+    added = []
+    if count_links:
+        others = links.groupBy(F.col("a").alias("id")).agg(F.sum("links").alias("links"))
+        found = found.join(others, "id", "left").withColumn("n_links", F.col("copies") - 1 + F.coalesce("links", F.lit(0)))
+        added = [F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links")]
+    return profiles.join(found.drop("id", "copies", "links"), "digest", "left").select(
         F.col("id").alias(key),
         F.col("ngrams").alias("n_shingles"),
         F.when(F.col("ngrams") > 0, F.col("component")).otherwise(F.col("id")).alias("component_id"),
+        *added,
     )

@@ -160,5 +160,5 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:
-    """Which documents share nine tenths of their three-word sequences."""
-    return jaccard_join.jaccard_groups(read_table(spark, folder, "documents"), size=3, threshold="0.9")
+    """Which documents share nine tenths of their three-word sequences, and with how many others."""
+    return jaccard_join.jaccard_groups(read_table(spark, folder, "documents"), size=3, threshold="0.9", count_links=True)
