@@ -12,7 +12,21 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewlake.llm import chat_examples, embedding_dedup, jaccard_join, mixing, piece_encoding, quality_rules, repeated_spans, secret_ledger, sharding, url_filter
+from viewlake.llm import (
+    byte_pairs,
+    chat_examples,
+    embedding_dedup,
+    fill_in_middle,
+    jaccard_join,
+    mixing,
+    piece_encoding,
+    quality_rules,
+    repeated_spans,
+    secret_ledger,
+    sharding,
+    token_alignment,
+    url_filter,
+)
 from viewlake.llm.staging import staged
 from viewlake.session import run_folder
 from viewlake.sources.tables import read_table
@@ -162,3 +176,61 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents share nine tenths of their three-word sequences, and with how many others."""
     return jaccard_join.jaccard_groups(read_table(spark, folder, "documents"), size=3, threshold="0.9", count_links=True)
+
+
+def middles_to_fill(spark: SparkSession, folder: str) -> DataFrame:
+    """How each document is rearranged for filling in its middle, and put back."""
+    docs = read_table(spark, folder, "documents").select("doc_id", fill_in_middle.fill_in_middle(F.col("text"), F.col("doc_id")).alias("made"))
+    written, form = F.col("made.text"), F.col("made.form")
+    return docs.select(
+        "doc_id",
+        "made.n",
+        "made.form",
+        "made.prefix_chars",
+        "made.middle_chars",
+        F.sha2(written, 256).alias("output_sha256"),
+        F.sha2(fill_in_middle.restored(written, form), 256).alias("restored_sha256"),
+    )
+
+
+def document_byte_pairs(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Digests of each document's byte-level ids and of the bytes they decode to.
+
+    ``tokenizers`` is the folder with ``byte_bpe_50k.tiktoken``; by default the
+    one named by the environment variable ``TOKENIZER_DIR``.
+    """
+    ranks = byte_pairs.read_ranks(os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    ids = read_table(spark, folder, "documents").select("doc_id", byte_pairs.encode(F.col("text"), ranks).alias("ids"))
+    return ids.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(byte_pairs.packed(F.col("ids")), 256).alias("ids_sha256"),
+        F.sha2(byte_pairs.decode(F.col("ids"), ranks), 256).alias("decoded_sha256"),
+    )
+
+
+def aligned_tokens(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level and a SentencePiece vocabulary match in each document.
+
+    ``tokenizers`` is the folder with ``byte_bpe_50k.json`` and
+    ``piece_bpe_32k.model``; by default the one named by ``TOKENIZER_DIR``.
+    """
+    named = lambda name: os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], name)
+    with open(named("byte_bpe_50k.json"), encoding="utf-8") as file:
+        vocabulary = file.read()
+    made = token_alignment.align(F.col("text"), vocabulary, piece_encoding.read_model(named("piece_bpe_32k.model")))
+    docs = read_table(spark, folder, "documents").select("doc_id", made.alias("made"))
+    rows = staged(
+        docs.select(
+            F.monotonically_increasing_id().alias("row"),
+            "doc_id",
+            "made.n_a",
+            "made.n_b",
+            F.size("made.links").cast("long").alias("n_groups"),
+            F.size("made.links").cast("long").alias("n_links"),
+            F.when(F.col("made.groups") == "", "").otherwise(F.sha2("made.groups", 256)).alias("groups_sha256"),
+            "made.links",
+        ),
+        "aligned_tokens",
+    )
+    return token_alignment.with_link_scores(rows, "row").drop("row")
