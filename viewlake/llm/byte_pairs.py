@@ -13,15 +13,15 @@ from __future__ import annotations
 import base64
 import re
 from array import array
-from collections.abc import Iterator
-from functools import lru_cache
+from collections.abc import Callable, Iterator
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from viewlake.llm.text_batches import lists_of, text_steps
+from viewlake.llm.text_batches import list_steps, lists_of, text_steps
 
 #: How texts are split before merging, as the vocabulary's authors published it.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -60,10 +60,18 @@ class ByteEncoder:
     """Ids of texts as bytes of 32-bit numbers."""
 
     def __init__(self, ranks: dict[bytes, int], pattern: str):
+        self.ranks = ranks
+        self.split = self._encoding(pattern).encode_ordinary
+
+    def _encoding(self, pattern: str):
         import tiktoken
 
-        named = lambda pattern: tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
-        self.split, self.whole = named(pattern).encode_ordinary, named(r"(?s:.+)").encode_ordinary
+        return tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=self.ranks, special_tokens={})
+
+    @cached_property
+    def whole(self) -> Callable[[str], list[int]]:
+        """Ids of one piece, however long; made only for texts that need it."""
+        return self._encoding(r"(?s:.+)").encode_ordinary
 
     def __call__(self, text: str) -> bytes:
         if len(text) <= STRETCH:
@@ -93,8 +101,7 @@ def encode(text: Column, ranks: bytes, pattern: str = PATTERN) -> Column:
     def ids_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoded = encoder(ranks, pattern)
         for texts in batches:
-            done = [_ids_of(texts[some], encoded) for some in text_steps(texts)]
-            yield pa.concat_arrays(done) if done else pa.array([], pa.list_(pa.int32()))
+            yield from (_ids_of(texts[some], encoded) for some in text_steps(texts))
 
     return ids_of(text)
 
@@ -110,7 +117,7 @@ def packed(ids: Column) -> Column:
 
     @F.arrow_udf("binary")
     def bytes_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for rows in batches:
+        for rows in (step for batch in batches for step in list_steps(batch)):
             values, bounds = _values(rows)
             data = values.to_numpy(zero_copy_only=False).astype("<u4").tobytes()
             yield _cut(data, 4 * bounds)
@@ -128,7 +135,7 @@ def decode(ids: Column, ranks: bytes) -> Column:
         for token, rank in tokens.items():
             names[rank] = token
         names = pa.array(names, pa.large_binary())
-        for rows in batches:
+        for rows in (step for batch in batches for step in list_steps(batch)):
             values, bounds = _values(rows)
             _, ends, data = names.take(values).buffers()
             ends = np.frombuffer(ends, np.int64) if ends else np.zeros(1, np.int64)

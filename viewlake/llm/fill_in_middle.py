@@ -87,8 +87,7 @@ def _cuts(text: Column, one: Column, two: Column, unit: str) -> Column:
     def cuts(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for texts, *draws in batches:
             draws = [d.to_numpy(zero_copy_only=False) for d in draws]
-            parts = [drawn_cuts(texts[some], tuple(d[some] for d in draws), unit) for some in text_steps(texts)]
-            yield pa.concat_arrays(parts) if parts else drawn_cuts(texts, tuple(draws), unit)
+            yield from (drawn_cuts(texts[some], tuple(d[some] for d in draws), unit) for some in text_steps(texts))
 
     return cuts(text, one, two)
 

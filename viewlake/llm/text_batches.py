@@ -1,4 +1,8 @@
-"""Columns of texts inside a task, taken in steps of bounded size."""
+"""Columns of texts inside a task, taken in steps of bounded size.
+
+Functions that give a result for every step, not for the whole batch, keep a
+task's memory small.
+"""
 
 from __future__ import annotations
 
@@ -9,7 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Bytes of text handled at a time, unless one text is longer.
-STEP = 4_000_000
+STEP = 1_000_000
 
 
 def text_steps(texts: pa.Array, most: int = STEP) -> Iterator[slice]:
@@ -22,6 +26,16 @@ def text_steps(texts: pa.Array, most: int = STEP) -> Iterator[slice]:
         start, done = stop, int(ends[stop - 1])
 
 
+def list_steps(rows: pa.ListArray, most: int = STEP) -> Iterator[pa.ListArray]:
+    """Neighbouring rows whose lists hold up to ``most`` values."""
+    ends = rows.offsets.to_numpy()
+    start = 0
+    while start < len(rows):
+        stop = max(start + 1, int(np.searchsorted(ends, ends[start] + most, "right")) - 1)
+        yield rows.slice(start, stop - start)
+        start = stop
+
+
 def laid_out(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of texts end to end, and where each begins and ends.
 

@@ -160,8 +160,7 @@ def align(text: Column, vocabulary: str, model: bytes) -> Column:
     def aligned(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         aligner = Aligner(vocabulary, model)
         for texts in batches:
-            done = [aligner(texts[some]) for some in text_steps(texts)]
-            yield pa.concat_arrays(done) if done else aligner(texts)
+            yield from (aligner(texts[some]) for some in text_steps(texts))
 
     return aligned(text)
 
