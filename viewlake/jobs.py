@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from viewlake.operators import bronze as bronze_ops
 from viewlake.operators import catalog as catalog_ops
-from viewlake.operators import history, messages, quality, reports, search
+from viewlake.operators import history, messages, quality, reconcile, reports, search
 from viewlake.operators.silver import current_from_bronze, daily_silver, gold_from_current
 from viewlake.plans import medallion
 from viewlake.session import run_folder
@@ -195,6 +195,11 @@ def view_velocity(spark: SparkSession, folder: str) -> DataFrame:
     return reports.view_velocity(_current(spark, folder))
 
 
+def best_publish_times(spark: SparkSession, folder: str) -> DataFrame:
+    """Median views per day by the weekday and hour at which videos came out."""
+    return reports.best_publish_times(_current(spark, folder))
+
+
 def category_velocity_leaders(spark: SparkSession, folder: str) -> DataFrame:
     """Per category, the five videos of at most 30 days gaining views fastest."""
     return reports.category_velocity_leaders(_current(spark, folder))
@@ -284,6 +289,11 @@ def title_history(spark: SparkSession, folder: str) -> DataFrame:
     return history.title_history(_bronze(spark, folder))
 
 
+def title_change_effect(spark: SparkSession, folder: str) -> DataFrame:
+    """Views per day before and after each change of a video's title."""
+    return history.title_change_effect(_bronze(spark, folder))
+
+
 def channel_title_history(spark: SparkSession, folder: str) -> DataFrame:
     """Runs of unchanged display names per channel id."""
     return history.channel_title_history(_files(spark, folder))
@@ -304,6 +314,11 @@ def field_quality_daily(spark: SparkSession, folder: str) -> DataFrame:
     return quality.field_quality_daily(_files(spark, folder))
 
 
+def missed_polls(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs of hours in which no usable snapshot was taken."""
+    return quality.missed_polls(_files(spark, folder))
+
+
 def schema_drift_report(spark: SparkSession, folder: str) -> DataFrame:
     """Every field path in landed records, how often it occurs and when it first appeared."""
     return quality.schema_drift_report(_files(spark, folder))
@@ -341,6 +356,16 @@ def merged_current_views(spark: SparkSession, folder: str) -> DataFrame:
     return serving.merged_current_views(_current(spark, folder), _parsed(spark, folder))
 
 
+def reconcile_layers(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each silver view count fits between the stream's readings around it."""
+    return reconcile.reconcile_layers(_silver(spark, folder), _parsed(spark, folder))
+
+
+def midnight_views(spark: SparkSession, folder: str) -> DataFrame:
+    """Each video's views at every midnight, between its readings around it."""
+    return reconcile.midnight_views(_bronze(spark, folder), _parsed(spark, folder))
+
+
 # -- search and catalogue -------------------------------------------------------
 
 
@@ -373,6 +398,11 @@ def terms_without_hits(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def channel_search_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Each channel's weekly share of a term's video hits, against the week before."""
+    return search.channel_search_share(tables.search_hits(spark, folder))
+
+
 def term_overlap_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """Pairs of terms that found the same videos, with Jaccard similarity."""
     return search.term_overlap_pairs(tables.search_hits(spark, folder))
@@ -469,6 +499,13 @@ def dedupe_stream_messages(spark: SparkSession, folder: str) -> DataFrame:
     return _run_view(spark, "dedupe_stream_messages", views.dedupe_messages, views.read_deduped, folder)
 
 
+def viral_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """One alert for each video whose views doubled within a week."""
+    from viewlake.streaming import alerts
+
+    return _run_view(spark, "viral_alerts", alerts.viral_alerts, alerts.read_viral_alerts, folder)
+
+
 def activity_bursts(spark: SparkSession, folder: str) -> DataFrame:
     """Bursts of messages per video, split by five quiet minutes."""
     from viewlake.streaming import views

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from viewlake.functions import epoch_from_name
 from viewlake.operators.bronze import parsed_records
-from viewlake.operators.silver import observations, pick_best
+from viewlake.operators.silver import fill_counters, observations, pick_best
 
 def observation_span(bronze: DataFrame) -> DataFrame:
     """First and last sighting, snapshot and record counts, distinct titles."""
@@ -127,6 +127,37 @@ def title_history(bronze: DataFrame) -> DataFrame:
     return value_runs(per_snapshot, "video_id", "title")
 
 
+def title_change_effect(bronze: DataFrame) -> DataFrame:
+    """For each change of a video's title, views per day under both titles.
+
+    Each unbroken run of equal titles is judged by its first and last reading;
+    a run with one reading has no rate.  Records without an id, a poll time, a
+    title or views are left out.
+    """
+    told = bronze.where((F.col("video_id") != "") & F.col("snapshot_ts").isNotNull() & F.col("title").isNotNull() & F.col("view_count").isNotNull())
+    readings = pick_best(fill_counters(told), ["video_id", "snapshot_ts"], ("title", "view_count"))
+    in_time = Window.partitionBy("video_id").orderBy("snapshot_ts")
+    new = F.coalesce(F.lag("title").over(in_time) != F.col("title"), F.lit(True)).cast("long")
+    runs = (
+        readings.withColumn("_new", new)
+        .withColumn("run", F.sum("_new").over(in_time))
+        .groupBy("video_id", "run", "title")
+        .agg(F.min(F.struct("snapshot_ts", "view_count")).alias("first"), F.max(F.struct("snapshot_ts", "view_count")).alias("last"))
+    )
+    micros = F.unix_micros("last.snapshot_ts") - F.unix_micros("first.snapshot_ts")
+    gained = F.col("last.view_count") - F.col("first.view_count")
+    rated = runs.withColumn("rate", F.when(micros > 0, gained / (micros / F.lit(86_400_000_000.0))))
+    in_turn = Window.partitionBy("video_id").orderBy("run")
+    return rated.select(
+        "video_id",
+        F.col("first.snapshot_ts").alias("changed_at"),
+        F.lag("title").over(in_turn).alias("old_title"),
+        F.col("title").alias("new_title"),
+        F.lag("rate").over(in_turn).alias("views_per_day_before"),
+        F.col("rate").alias("views_per_day_after"),
+    ).where("old_title is not null")
+
+
 def channel_title_history(files: DataFrame) -> DataFrame:
     """Runs of equal display names per channel id; per snapshot the
     greatest name in binary order wins, null only when all are null."""

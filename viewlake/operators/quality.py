@@ -9,7 +9,7 @@ from __future__ import annotations
 import json
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -179,3 +179,43 @@ def schema_drift_report(files: DataFrame) -> DataFrame:
     return paths.groupBy("path").agg(
         F.count(F.lit(1)).alias("records"), F.min("snapshot_ts").alias("first_seen")
     ).select("path", "records", declared.alias("declared"), "first_seen")
+
+
+# -- missed polls ------------------------------------------------------------
+
+#: Hours put in order together, about six weeks.
+BLOCK_HOURS = 1024
+
+
+def missed_polls(files: DataFrame) -> DataFrame:
+    """Runs of hours without a usable snapshot, between the first and last
+    hour with one: ``gap_start, gap_end, hours, unusable_files``.
+
+    A file is usable when it holds a JSON array with elements; only the poll
+    time in its name counts.  Hours are ordered in blocks, and only the last
+    covered hour of each block is passed on to later blocks.
+    """
+    usable = F.coalesce(F.size(array_elements("content")) > 0, F.lit(False))
+    polled = files.select(F.floor(F.unix_seconds(epoch_from_name("file_name")) / F.lit(3600)).alias("hour"), usable.alias("usable"))
+    hours = polled.where("hour is not null").groupBy("hour").agg(
+        F.max("usable").alias("covered"), F.count_if(~F.col("usable")).alias("unusable"), F.floor(F.col("hour") / BLOCK_HOURS).alias("block")
+    )
+    covered = F.when(F.col("covered"), F.col("hour"))
+    blocks = hours.groupBy("block").agg(F.max(covered).alias("last"))
+    # One row per block: a few hundred for decades of polls.
+    before = F.max("last").over(Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1))
+    carried = blocks.select("block", before.alias("carried"))
+    inside = F.max(covered).over(Window.partitionBy("block").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1))
+    placed = hours.withColumn("inside", inside).join(carried, "block").withColumn("previous", F.coalesce("inside", "carried"))
+    # Every gap ends at one covered hour, and its files share that hour's predecessor.
+    ends = F.min(covered)
+    gaps = placed.where("previous is not null").groupBy("previous").agg(
+        ends.alias("next"), F.coalesce(F.sum(F.when(~F.col("covered"), F.col("unusable"))), F.lit(0)).cast("long").alias("unusable_files")
+    )
+    start = F.col("previous") + 1
+    return gaps.where(F.col("next") > start).select(
+        F.timestamp_seconds(start * 3600).alias("gap_start"),
+        F.timestamp_seconds(F.col("next") * 3600).alias("gap_end"),
+        (F.col("next") - start).alias("hours"),
+        "unusable_files",
+    )

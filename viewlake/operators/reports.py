@@ -22,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from viewlake.functions import week_start
+from viewlake.functions import utc_date, week_start
 
 
 
@@ -443,3 +443,45 @@ def trending_videos(minute_totals: DataFrame, k: int = 10) -> DataFrame:
         gains, ["window_start"], k, [F.col("gain").desc(), F.col("video_id").asc()]
     )
     return ranked.select("window_start", "rank", "video_id", "latest_views", "previous_views", "gain")
+
+
+# -- best time to publish ------------------------------------------------------
+
+#: Share of a group's values on each side of the middle that are looked at one by one.
+NEAR_MIDDLE = 0.01
+
+
+def exact_medians(df: DataFrame, keys: list[str], value: str) -> DataFrame:
+    """``keys, n, median`` with the exact median of any number of values.
+
+    A sketch gives bounds around the middle, far enough apart for its error.
+    Values below them are only counted, and just those between them are put in
+    order, so no task holds all values of a group.  The result has one row per
+    group and is meant for few groups: the bounds are broadcast.
+    """
+    shares = F.array(F.lit(0.5 - NEAR_MIDDLE), F.lit(0.5 + NEAR_MIDDLE))
+    bounds = df.groupBy(*keys).agg(F.count(value).alias("n"), F.percentile_approx(value, shares, 10_000).alias("b"))
+    near = df.join(F.broadcast(bounds), keys).where(F.col(value) <= F.col("b")[1])
+    # All values below the bounds count as one.
+    shown = F.when(F.col(value) >= F.col("b")[0], F.col(value))
+    counted = near.groupBy(*keys, "n", shown.alias("v")).agg(F.count(F.lit(1)).alias("times"))
+    upto = F.sum("times").over(Window.partitionBy(*keys).orderBy(F.asc_nulls_first("v")))
+    ranked = counted.withColumn("upto", upto)
+    # The two middle ranks are the same one when the number of values is odd.
+    at = lambda rank: F.min(F.when(F.col("upto") >= rank, F.col("v")))
+    low, high = at(F.floor((F.col("n") + 1) / 2)), at(F.floor(F.col("n") / 2) + 1)
+    return ranked.groupBy(*keys, "n").agg(((low + high) / 2).alias("median"))
+
+
+def best_publish_times(current: DataFrame) -> DataFrame:
+    """Median views per day of videos by the UTC weekday (1 is Monday) and hour
+    of their publication."""
+    micros = F.unix_micros("snapshot_ts") - F.unix_micros("published_at")
+    hour = F.floor(F.unix_seconds("published_at") / F.lit(3600))
+    rated = current.select(
+        (F.weekday(utc_date("published_at")) + 1).alias("weekday"),
+        F.pmod(hour, F.lit(24)).cast("int").alias("hour"),
+        F.when(micros > 0, F.col("view_count") / (micros / F.lit(86_400_000_000.0))).alias("views_per_day"),
+    ).where("views_per_day is not null")
+    found = exact_medians(rated, ["weekday", "hour"], "views_per_day")
+    return found.select("weekday", "hour", F.col("n").alias("videos"), F.col("median").alias("median_views_per_day"))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from viewlake.functions import parse_count
+from viewlake.functions import parse_count, utc_date, week_start
 from viewlake.operators.components import connected_components
 
 BROADCAST_TERMS_LIMIT = 100_000
@@ -211,3 +211,31 @@ def term_video_components(hits: DataFrame) -> DataFrame:
     return comp.join(term_counts, "component_id").join(video_counts, "component_id").select(
         "term_id", "component_id", "component_terms", "component_videos"
     )
+
+
+def channel_search_share(hits: DataFrame) -> DataFrame:
+    """Each channel's weekly share of a term's video hits, and its share in the
+    week before.
+
+    That is 0 if the term had video hits then but none of the channel, and null
+    if it had none at all.  Hits without a channel form one group.
+    """
+    found = hits.where(F.col("id.videoId").isNotNull()).groupBy(
+        "term_id", week_start(utc_date("searched_at")).alias("week_start"), F.col("snippet.channelId").alias("channel_id")
+    )
+    shares = found.agg(F.count(F.lit(1)).alias("hits"))
+    totals = shares.groupBy("term_id", "week_start").agg(F.sum("hits").alias("total"))
+    # A term's total meets that of its previous week before the channels join.
+    earlier = totals.select("term_id", F.date_add("week_start", 7).alias("week_start"), F.col("total").alias("total_before"))
+    rated = shares.join(totals.join(earlier, ["term_id", "week_start"], "left"), ["term_id", "week_start"])
+    in_time = Window.partitionBy("term_id", "channel_id").orderBy("week_start")
+    last_week = F.lag("week_start").over(in_time) == F.date_sub("week_start", 7)
+    hits_before = F.when(last_week, F.lag("hits").over(in_time)).otherwise(0)
+    return rated.select(
+        "term_id",
+        "week_start",
+        "channel_id",
+        "hits",
+        (F.col("hits") / F.col("total")).alias("share"),
+        (hits_before / F.col("total_before")).alias("prev_share"),
+    )
