@@ -57,10 +57,13 @@ def test_replayed_merge_restores_a_lost_partition(spark, scratch_dir):
     rows = lambda *r: spark.createDataFrame(list(r), "id long, bucket int")
     write(rows((1, 0), (2, 1)))
     merge = lambda: spark.read.parquet(table).unionByName(rows((3, 0)))
-    runner.merge_once(spark, 7, staging, merge, write)
+    runner.merge_once(spark, "query/7", staging, merge, write)
     shutil.rmtree(table + "/bucket=1")
-    runner.merge_once(spark, 7, staging, merge, write)
+    runner.merge_once(spark, "query/7", staging, merge, write)
     assert sorted(r.id for r in spark.read.parquet(table).collect()) == [1, 2, 3]
+    # The same number of another query is another micro-batch.
+    runner.merge_once(spark, "other/7", staging, lambda: spark.read.parquet(table).unionByName(rows((4, 0))), write)
+    assert sorted(r.id for r in spark.read.parquet(table).collect()) == [1, 2, 3, 4]
 
 
 def test_components_of_chains_and_stars(spark):

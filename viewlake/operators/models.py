@@ -131,13 +131,17 @@ def viral_video_classifier(silver: DataFrame, parsed_messages: DataFrame) -> tup
     """Train a logistic regression on early readings and score every video.
 
     Returns the scores (video_id, viral_probability, predicted, label,
-    split) and the area under the ROC curve on the held-out videos.
+    split) and the area under the ROC curve on the held-out videos.  Without
+    a training video that was seen again there is no model: scores are null.
     """
     # Stored, since the threshold, the fit, its check and the scores all read them.
     stored = run_folder(silver.sparkSession, "viral_features")
     feats = holdout_split(write_table(early_features(silver, parsed_messages), stored))
     labelled = viral_labels(feats)
     train = labelled.where(F.col("split") == "train")
+    if train.isEmpty():
+        unknown = [F.lit(None).cast(kind).alias(name) for name, kind in (("viral_probability", "double"), ("predicted", "int"), ("label", "int"))]
+        return feats.select("video_id", *unknown, "split"), None
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="_raw", handleInvalid="skip")
     scaler = StandardScaler(inputCol="_raw", outputCol="_features", withMean=True, withStd=True)
     lr = LogisticRegression(featuresCol="_features", labelCol="label", maxIter=50, regParam=0.01)

@@ -71,6 +71,13 @@ def observations(bronze: DataFrame) -> DataFrame:
     )
 
 
+def on_dates(dates: list) -> Column:
+    """Whether ``snapshot_date`` is one of a few dates, null among them or not."""
+    known = [d for d in dates if d is not None]
+    found = F.col("snapshot_date").isin(known) if known else F.lit(False)
+    return found if len(known) == len(dates) else F.coalesce(found, F.lit(False)) | F.col("snapshot_date").isNull()
+
+
 _SILVER_PAYLOAD = (
     "title",
     "channel_title",

@@ -1,9 +1,11 @@
-"""Jobs driven by files landing in a folder.
-
-Both jobs watch the landing folder with a checkpointed file stream, so
-each landed file is taken exactly once across any number of runs, stops
-and restarts; every write a micro-batch makes is keyed by its batch id, so
-a micro-batch replayed after a failure replaces its own output.
+"""Jobs driven by files as they land.
+
+Both jobs take landed files from a checkpointed stream, so each one is taken
+exactly once across any number of runs, stops and restarts; every write a
+micro-batch makes is keyed by its batch id, so a micro-batch replayed after a
+failure replaces its own output.  ``landing`` is a folder to watch, or a stream
+of rows with file name, landing time and text (``sources.landing``), which also
+brings files without content.
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from viewlake.functions import epoch_from_name, utc_date
 from viewlake.operators.bronze import bronze_records, raw_elements
 from viewlake import schemas
-from viewlake.operators.silver import observations, pick_best
+from viewlake.operators.silver import observations, on_dates, pick_best
 from viewlake.session import exists
 from viewlake.sources import sinks
 from viewlake.sources.landing import watch_landing
@@ -28,9 +30,13 @@ def _with_date(files: DataFrame) -> DataFrame:
     return files.withColumn("snapshot_date", utc_date(epoch_from_name("file_name")))
 
 
+def _landed(spark: SparkSession, landing: str | DataFrame, max_files_per_trigger: int | None) -> DataFrame:
+    return landing if isinstance(landing, DataFrame) else watch_landing(spark, landing, max_files_per_trigger)
+
+
 def start_incremental_silver(
     spark: SparkSession,
-    landing: str,
+    landing: str | DataFrame,
     silver_path: str,
     archive_path: str,
     checkpoint: str,
@@ -52,15 +58,15 @@ def start_incremental_silver(
             "batch_id", F.lit(batch_id).cast("long")
         ).persist()
         try:
-            _incremental_batch(spark, files, silver_path, archive_path, batch_id)
+            _incremental_batch(spark, files, silver_path, archive_path, runner.batch_label(spark, checkpoint, batch_id))
         finally:
             files.unpersist()
 
-    stream = watch_landing(spark, landing, max_files_per_trigger)
+    stream = _landed(spark, landing, max_files_per_trigger)
     return runner.start(stream, process, checkpoint, output_mode="append", trigger=trigger, available_now=available_now)
 
 
-def _incremental_batch(spark: SparkSession, files: DataFrame, silver_path: str, archive_path: str, batch_id: int) -> None:
+def _incremental_batch(spark: SparkSession, files: DataFrame, silver_path: str, archive_path: str, label: str) -> None:
     """Archive one micro-batch's files, then merge their readings into the
     silver rows of the dates they touch.
 
@@ -81,25 +87,21 @@ def _incremental_batch(spark: SparkSession, files: DataFrame, silver_path: str,
     touched = [r[0] for r in files.select("snapshot_date").distinct().collect()]
     if not touched:
         return
-    dated = [d for d in touched if d is not None]
-    cond = F.col("snapshot_date").isin(dated) if dated else F.lit(False)
-    if len(dated) < len(touched):
-        cond = cond | F.col("snapshot_date").isNull()
     keep = [c for c in schemas.SILVER_COLUMNS if c != "ingestion_timestamp"]
     incoming = observations(bronze_records(files.select("file_name", "landed_at", "content"))).select(*keep)
 
     def merged() -> DataFrame:
-        stored = sinks.read_silver(spark, silver_path).where(cond).select(*keep)
+        stored = sinks.read_silver(spark, silver_path).where(on_dates(touched)).select(*keep)
         payload = tuple(c for c in keep if c not in ("video_id", "snapshot_date"))
         best = pick_best(stored.unionByName(incoming), ["video_id", "snapshot_date"], payload)
         return best.withColumn("ingestion_timestamp", F.current_timestamp()).select(*schemas.SILVER_COLUMNS)
 
-    runner.merge_once(spark, batch_id, f"{silver_path}__staging", merged, lambda df: sinks.write_silver(df, silver_path))
+    runner.merge_once(spark, label, f"{silver_path}__staging", merged, lambda df: sinks.write_silver(df, silver_path))
 
 
 def start_routing(
     spark: SparkSession,
-    landing: str,
+    landing: str | DataFrame,
     archive_path: str,
     messages_path: str,
     checkpoint: str,
@@ -133,7 +135,7 @@ def start_routing(
         finally:
             files.unpersist()
 
-    stream = watch_landing(spark, landing, max_files_per_trigger)
+    stream = _landed(spark, landing, max_files_per_trigger)
     return runner.start(stream, route, checkpoint, output_mode="append", trigger=trigger, available_now=available_now)
 
 

@@ -34,7 +34,8 @@ def clear_silver_dates(spark: SparkSession, path: str, dates: list) -> None:
     """
     empty = spark.createDataFrame([], schemas.SILVER).drop("snapshot_date")
     for d in dates:
-        empty.write.mode("overwrite").parquet(f"{path}/snapshot_date={d.isoformat()}")
+        name = "__HIVE_DEFAULT_PARTITION__" if d is None else d.isoformat()
+        empty.write.mode("overwrite").parquet(f"{path}/snapshot_date={name}")
 
 
 def read_silver(spark: SparkSession, path: str) -> DataFrame:
