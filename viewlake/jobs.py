@@ -152,6 +152,23 @@ def merge_gold_upsert(spark: SparkSession, folder: str, cutoff: dt.datetime = ME
     return medallion.serving_columns(merged)
 
 
+RETRACT_SINCE = dt.datetime(2026, 6, 28, 12, tzinfo=dt.timezone.utc)
+RETRACT_UNTIL = dt.datetime(2026, 6, 30, 12, tzinfo=dt.timezone.utc)
+
+
+def retract_snapshots(
+    spark: SparkSession, folder: str, since: dt.datetime = RETRACT_SINCE, until: dt.datetime = RETRACT_UNTIL
+) -> DataFrame:
+    """Build silver and gold, then take back the files landed in a range of
+    time; returns the current totals that this changes."""
+    from viewlake.plans import retraction
+
+    out = run_folder(spark, "retract_snapshots")
+    files = _files(spark, folder)
+    medallion.run_medallion(files, f"{out}/silver", f"{out}/gold")
+    return retraction.retract_snapshots(files, f"{out}/silver", f"{out}/gold", f"{out}/retracted", since, until)
+
+
 # -- reports over gold --------------------------------------------------------
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewlake.operators.search import term_matches, top_videos_per_term
+from viewlake.session import write_text
 from viewlake.sources.sinks import snapshot_file_name
 
 PER_TERM = 5
@@ -34,14 +35,7 @@ def snapshot_text(results: DataFrame, catalog: DataFrame) -> DataFrame:
     records = catalog.select(
         F.col("id").alias("video_id"),
         F.to_json(
-            F.struct(
-                F.lit("media#video").alias("kind"),
-                "etag",
-                "id",
-                "snippet",
-                "contentDetails",
-                "statistics",
-            )
+            F.struct(*catalog.columns), {"ignoreNullFields": "false"}
         ).alias("record"),
     )
     rows = results.join(records, "video_id").select(F.struct("term_id", "rank", "record").alias("r"))
@@ -51,18 +45,9 @@ def snapshot_text(results: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def write_snapshot(spark: SparkSession, content: str, folder: str, poll_epoch: int) -> str:
-    """Write one snapshot file through the Hadoop file system API."""
+    """Write one snapshot file, named by its poll time."""
     path = f"{folder.rstrip('/')}/{snapshot_file_name(poll_epoch)}"
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    # No checksum sidecar next to the file: the landing folder holds snapshots only.
-    fs.setWriteChecksum(False)
-    out = fs.create(hpath, True)
-    try:
-        out.write(bytearray(content.encode("utf-8")))
-    finally:
-        out.close()
+    write_text(spark, path, content)
     return path
 
 

@@ -63,7 +63,7 @@ def retract_snapshots(
 
     current = current_readings(sinks.read_silver(spark, silver_path).join(videos, "video_id", "left_semi"))
     now = gold_from_current(current).join(current.select("video_id", "snapshot_ts"), "video_id")
-    gold = sinks.read_serving(spark, gold_path)
+    gold = sinks.read_serving(spark, gold_path) if exists(spark, gold_path) else spark.createDataFrame([], schemas.GOLD)
     old, new_row = F.struct(*schemas.GOLD_COLUMNS).alias("old"), F.struct(*schemas.GOLD_COLUMNS, "snapshot_ts").alias("new")
     affected = gold.join(videos, "video_id", "left_semi").select("video_id", old).join(now.select("video_id", new_row), "video_id", "full_outer")
     same = F.lit(True)

@@ -99,3 +99,21 @@ def exists(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath))
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write one small text file, on any Hadoop file system."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    # An instance of its own: no checksum file is wanted next to this one, but
+    # the instance that Spark shares must go on writing them.
+    fs = jvm.org.apache.hadoop.fs.FileSystem.newInstance(hpath.toUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    try:
+        fs.setWriteChecksum(False)
+        out = fs.create(hpath, True)
+        try:
+            out.write(bytearray(text.encode("utf-8")))
+        finally:
+            out.close()
+    finally:
+        fs.close()
