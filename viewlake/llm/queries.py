@@ -170,6 +170,7 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
         F.coalesce("n_removed", F.lit(0).cast("long")).alias("n_removed"),
         F.coalesce("n_spans", F.lit(0).cast("long")).alias("n_spans"),
         F.coalesce("kept_sha256", "sha256").alias("kept_sha256"),
+        (F.col("n_bytes") - F.coalesce("n_removed", F.lit(0))).alias("n_kept"),
     )
 
 

@@ -1,13 +1,13 @@
 """Remove long byte strings that occur more than once in a corpus.
 
 A suffix array would sort every position.  Here a small cover of positions
-stands for all: in every stretch of ``LENGTH`` bytes it holds the places whose
-next ``KEY`` bytes hash lowest.  The choice depends on the bytes alone, so two
-equal stretches always share a covered place at the same offset.
+stands for all: for every stretch of the given length it holds the place whose
+next ``KEY`` bytes hash lowest.  The choice depends on the stretch alone, so two
+equal stretches always have their covered place at the same offset.
 
-1. Covered places are ranked by their key and by their context, which is all
-   that a repeated stretch through the place could touch.  Where a whole
-   context recurs, all of it is repeated.
+1. Covered places are ranked by their key and by their context, which joins all
+   stretches that have this place.  Where a whole context recurs, all of it is
+   repeated.
 2. Only keys met in different contexts are left, at the edges of copies.  One
    text per distinct context is compared, a bucket of keys at a time, start by
    start, so the work follows the number of contexts and never their pairs.
@@ -78,24 +78,24 @@ def covered_places(data: np.ndarray, bounds: np.ndarray, length: int) -> tuple[n
     """``text, place, low, high, key, context`` for texts laid end to end.
 
     Text ``i`` lies from ``bounds[i]`` to ``bounds[i + 1]``.  ``low`` and
-    ``high`` bound the context; places count from the start of ``data``.
+    ``high`` bound the context: the stretches that have this as their covered
+    place.  Places count from the start of ``data``.
     """
-    width = length - KEY + 1
     if len(data) < length:
         return tuple(np.zeros(0, np.int64) for _ in range(4)) + tuple(np.zeros(0, np.uint64) for _ in range(2))
     hashes = Hasher(data)
     keys = hashes(slice(0, len(data) - KEY + 1), slice(KEY, len(data) + 1))
-    order = (keys >> np.uint64(32)).astype(np.uint32)
-    least = _sliding(np.minimum, order, width)
+    # Half of each number is the hash and half the place, so of equal hashes the first counts.
+    half = np.uint64(32)
+    order = (keys >> half << half) | np.arange(len(keys), dtype=np.uint64)
+    lowest = (_sliding(np.minimum, order, length - KEY + 1) & np.uint64(2**32 - 1)).astype(np.int64)
     for end in bounds[1:-1]:  # stretches don't cross from one text to the next
-        least[max(end - length + 1, 0) : end] = 0
-    padded = np.zeros(len(least) + 2 * (width - 1), np.uint32)
-    padded[width - 1 : width - 1 + len(least)] = least
-    chosen = _sliding(np.maximum, padded, width)
-    place = np.flatnonzero((chosen == order) & (chosen > 0))
+        lowest[max(end - length + 1, 0) : end] = -1
+    edges = np.flatnonzero(np.diff(lowest)) + 1
+    low, high = np.r_[0, edges], np.r_[edges, len(lowest)] + length - 1
+    place = lowest[low]
+    low, high, place = (x[place >= 0] for x in (low, high, place))
     text = np.searchsorted(bounds, place, "right") - 1
-    low = np.maximum(bounds[text], place - (length - KEY))
-    high = np.minimum(bounds[text + 1], place + length)
     context = hashes(low, high) + (place - low).astype(np.uint64) * np.uint64(_BASE)
     return text, place, low, high, keys[place], context
 
