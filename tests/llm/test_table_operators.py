@@ -2,7 +2,9 @@
 
 import hashlib
 import random
+import zlib
 
+import pytest
 from pyspark.sql import functions as F
 from viewlake.llm import chat_examples, embedding_dedup, mixing, queries, sharding, url_filter
 
@@ -43,6 +45,38 @@ def test_new_map_moves_only_what_it_must(spark):
     assert sum(size[s] for s in old if old[s] != new[s]) < 0.22 * sum(size.values())
 
 
+def test_a_map_of_few_rows_places_all_later_ones(spark):
+    rows = spark.range(3000).select("id", F.lit("kept").alias("order"), F.lit(7).alias("start"), (F.col("id") % 50 + 1).alias("size"), sharding.slot_of(F.col("id")).alias("virtual_slot"))
+    few = sharding.shard_map(sharding.slot_sizes(rows.where("id < 40")), 4)
+    placed = sharding.place(rows, few, "id").collect()
+    assert len(placed) == 3000 and {(r.order, r.start) for r in placed} == {("kept", 7)}
+    by_shard = {}
+    for r in placed:
+        by_shard.setdefault(r.shard, []).append(r.slot)
+    assert all(sorted(slots) == list(range(len(slots))) for slots in by_shard.values())
+    assert len(by_shard) == 4 and min(map(len, by_shard.values())) > 500
+    with pytest.raises(Exception, match="no shard for virtual slot"):
+        sharding.place(rows, few.where("virtual_slot > 9"), "id").collect()
+    assert sharding.place(rows.limit(0), few, "id").count() == 0
+
+
+def test_shards_of_documents_are_even(spark, scratch_dir):
+    rng = random.Random(6)
+    texts = [None, "", "é"] + ["x" * rng.randint(0, 300) for _ in range(6000)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    docs.write.parquet(f"{scratch_dir}/documents.parquet")
+    found = queries.document_shards(spark, scratch_dir).collect()
+    size = {i: len((t or "").encode()) + 1 for i, t in enumerate(texts)}
+    assert {r.doc_id: r.size for r in found} == size
+    assert {r.doc_id: r.text_crc32 for r in found} == {i: zlib.crc32((t or "").encode()) for i, t in enumerate(texts)}
+    loads, slots = [0] * 16, [[] for _ in range(16)]
+    for r in found:
+        loads[r.shard] += r.size
+        slots[r.shard].append(r.slot)
+    assert max(loads) < 1.01 * min(loads)
+    assert all(sorted(s) == list(range(len(s))) for s in slots)
+
+
 def test_mix_comes_near_its_targets(spark):
     rng = random.Random(3)
     docs = [(i, "w " * int(rng.lognormvariate(3, 1)), rng.choice(["a", "a", "a", "b", "c", None])) for i in range(4000)]

@@ -19,9 +19,14 @@ def slot_of(key: Column, slots: int = SLOTS) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(slots)).cast("int")
 
 
-def slot_sizes(docs: DataFrame) -> DataFrame:
-    """``virtual_slot, bytes, rows`` of a table with ``virtual_slot, size``."""
-    return docs.groupBy("virtual_slot").agg(F.sum("size").alias("bytes"), F.count(F.lit(1)).alias("rows"))
+def slot_sizes(docs: DataFrame, slots: int = SLOTS) -> DataFrame:
+    """``virtual_slot, bytes, rows`` of a table with ``virtual_slot, size``.
+
+    Slots without rows are there too, so that a map has a place for later rows.
+    """
+    every = docs.sparkSession.range(slots).select(F.col("id").cast("int").alias("virtual_slot"))
+    found = docs.groupBy("virtual_slot").agg(F.sum("size").alias("bytes"), F.count(F.lit(1)).alias("rows"))
+    return every.join(found, "virtual_slot", "left").fillna(0, ["bytes", "rows"])
 
 
 def _deal(slots: Column, loads: Column) -> Column:
@@ -42,16 +47,17 @@ def shard_map(sizes: DataFrame, shards: int, old: DataFrame | None = None) -> Da
     """``virtual_slot, shard`` with near equal bytes in each shard.
 
     With ``old``, the map in force, every slot stays where it is unless its
-    shard is beyond the mean or gone; only the rest is dealt out anew.  The
-    whole map is one row of at most ``SLOTS`` entries while it is made.
+    shard is beyond the mean or gone; only the rest is dealt out anew.  Empty
+    slots weigh nothing and are spread evenly by their number.  The whole map is one row of at most ``SLOTS`` entries while it is made.
     """
+    empty = F.when(F.col("bytes") == 0, F.col("virtual_slot") % shards)
     if old is None:
-        placed = sizes.select("virtual_slot", "bytes", F.lit(None).cast("int").alias("shard"))
+        placed = sizes.select("virtual_slot", "bytes", empty.alias("shard"))
     else:
         room = sizes.agg(F.sum("bytes") / shards).first()[0] or 0.0
         upto = F.sum("bytes").over(Window.partitionBy("shard").orderBy(F.desc("bytes"), "virtual_slot"))
         placed = sizes.join(F.broadcast(old.select("virtual_slot", "shard")), "virtual_slot", "left").select(
-            "virtual_slot", "bytes", F.when((F.col("shard") < shards) & (upto <= room), F.col("shard")).alias("shard")
+            "virtual_slot", "bytes", F.when((F.col("shard") < shards) & ((upto <= room) | (F.col("bytes") == 0)), F.col("shard")).otherwise(empty).alias("shard")
         )
     whole = placed.agg(F.collect_list(F.struct("virtual_slot", "bytes", "shard")).alias("slots"))
     stay, move = F.filter("slots", lambda s: s["shard"].isNotNull()), F.filter("slots", lambda s: s["shard"].isNull())
@@ -84,14 +90,18 @@ def place(docs: DataFrame, entries: DataFrame, key: str) -> DataFrame:
 
     ``docs`` has ``virtual_slot``.  Rows are numbered within a virtual slot,
     after those of the shard's earlier slots, so no task sorts a whole shard.
+    A row whose slot isn't on the map is an error, never left out.  An empty
+    table gives no rows, and rows with equal or null keys each get a place.
     """
-    rows = docs.groupBy("virtual_slot").agg(F.count(F.lit(1)).alias("rows")).join(F.broadcast(entries), "virtual_slot")
+    rows = docs.groupBy("virtual_slot").agg(F.count(F.lit(1)).alias("rows")).join(F.broadcast(entries), "virtual_slot", "left")
+    lost = F.raise_error(F.concat(F.lit("no shard for virtual slot "), F.coalesce(F.col("virtual_slot").cast("string"), F.lit("null"))))
+    rows = rows.withColumn("shard", F.coalesce("shard", lost.cast("int")))
     before = F.sum("rows").over(Window.partitionBy("shard").orderBy("virtual_slot")) - F.col("rows")
-    starts = rows.select("virtual_slot", "shard", before.alias("start"))
+    starts = rows.select("virtual_slot", "shard", before.alias("_start"))
     order = F.row_number().over(Window.partitionBy("virtual_slot").orderBy(key))
     return (
-        docs.withColumn("order", order)
+        docs.withColumn("_order", order)
         .join(F.broadcast(starts), "virtual_slot")
-        .withColumn("slot", F.col("start") + F.col("order") - 1)
-        .drop("start", "order")
+        .withColumn("slot", F.col("_start") + F.col("_order") - 1)
+        .drop("_start", "_order")
     )
