@@ -158,6 +158,17 @@ def _threshold(labelled: DataFrame) -> float:
     return at
 
 
+def _lowest_hashes(rows: DataFrame, most: int) -> DataFrame:
+    """The ``most`` rows whose keys hash lowest.
+
+    A limit alone takes that many rows from every partition to the driver.  So
+    rows far beyond the limit are left out first, by their hash.
+    """
+    share = 1.1 * most / max(rows.count(), 1)
+    near = rows.where(F.xxhash64("key") < int((share - 0.5) * 2**64)) if share < 1 else rows
+    return near.orderBy(F.xxhash64("key"), "key").limit(most)
+
+
 def judge_quality(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``key``, the counts, ``base_failed, score`` and ``kept`` for every row.
 
@@ -169,7 +180,7 @@ def judge_quality(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text:
     counts = counts.withColumn("base_failed", base_failed(F.col("n_words"), F.col("n_repeat_words")))
     known = labels.where("quality is not null").select(F.col(key).alias("key"), "quality")
     taught = counts.where("not base_failed").join(known.where("quality = 1"), "key", "left_semi")
-    sample = taught.orderBy(F.xxhash64("key"), "key").limit(TRAINING_ROWS).select(*COUNTS).toPandas()
+    sample = _lowest_hashes(taught, TRAINING_ROWS).select(*COUNTS).toPandas()
     if sample.empty:
         judged = counts.withColumn("score", F.lit(None).cast("double")).withColumn("kept", ~F.col("base_failed"))
     else:
