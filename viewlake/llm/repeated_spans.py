@@ -36,8 +36,8 @@ KEY = 64
 STEP = 200_000
 #: Contexts sent to one call.
 BUNDLE = 256
-#: Places of one key beyond which its contexts are not compared in one task.
-MOST_PLACES = 16_384
+#: Contexts of one key beyond which they are not compared in one task.
+MOST_CONTEXTS = 16_384
 #: Neighbouring offsets that are judged together first for such a key.
 RANGE = 24
 
@@ -238,12 +238,11 @@ def repeated_spans(docs: DataFrame, length: int = 400, key: str = "doc_id", text
     texts = docs.select(F.col(key).alias("id"), F.coalesce(F.col(text), F.lit("")).cast("binary").alias("bytes"))
     places = staged(_places(texts, length), "covered_places")
     contexts = places.groupBy("key", "context").agg(F.count("*").alias("copies"), F.min(F.struct("id", "place", "low", "high")).alias("one"))
-    keys = places.groupBy("key").agg(F.count("*").alias("places"), F.min("context").alias("least"), F.max("context").alias("most"))
-    keys = keys.where("least <> most").select("key", "places")
-    contexts = staged(contexts.hint("merge").join(keys, "key", "left").where("copies > 1 or places is not null"), "place_contexts")
+    keys = contexts.groupBy("key").agg(F.count("*").alias("contexts")).where("contexts > 1")
+    contexts = staged(contexts.hint("merge").join(keys, "key", "left").where("copies > 1 or contexts is not null"), "place_contexts")
     whole = contexts.where("copies > 1").select("key", "context", F.col("one.low").cast("long").alias("start"), F.col("one.high").cast("long").alias("end"))
-    common = F.col("places") > MOST_PLACES
-    n_edges, n_common = contexts.agg(F.count("places"), F.count(F.when(common, 1))).first()
+    common = F.col("contexts") > MOST_CONTEXTS
+    n_edges, n_common = contexts.agg(F.count("contexts"), F.count(F.when(common, 1))).first()
     bundles = 1 + n_edges // BUNDLE
 
     def with_text(edges: DataFrame) -> DataFrame:
