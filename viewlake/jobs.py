@@ -169,6 +169,36 @@ def retract_snapshots(
     return retraction.retract_snapshots(files, f"{out}/silver", f"{out}/gold", f"{out}/retracted", since, until)
 
 
+def erase_channel(spark: SparkSession, folder: str, channel_id: str | None = None) -> DataFrame:
+    """Build the archive, silver and gold, then erase a channel from all three
+    (by default the largest); returns the archived files that this changes."""
+    from viewlake.plans import erasure
+
+    out = run_folder(spark, "erase_channel")
+    files, catalog = _files(spark, folder), tables.video_catalog(spark, folder)
+    erasure.write_archive(files, f"{out}/archive")
+    medallion.run_medallion(files, f"{out}/silver", f"{out}/gold")
+    channel = channel_id or erasure.largest_channel(catalog) or ""
+    return erasure.erase_channel(f"{out}/archive", f"{out}/silver", f"{out}/gold", catalog, channel)
+
+
+def gold_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """What the gold table showed of each video, and from when until when.
+
+    All runs but the newest come from the files at once; the newest is added to
+    the stored versions as a daily run would.
+    """
+    from viewlake.plans import versions
+
+    path = f"{run_folder(spark, 'gold_versions')}/versions"
+    files = _files(spark, folder).withColumn("run", versions.run_after(F.col("landed_at")))
+    last = files.agg(F.unix_seconds(F.max("run"))).first()[0]
+    if last is not None:
+        versions.store_history(files.where(F.unix_seconds("run") < last), path)
+        versions.add_run(_gold(spark, folder), path, dt.datetime.fromtimestamp(last, dt.timezone.utc))
+    return versions.read_versions(spark, path)
+
+
 # -- reports over gold --------------------------------------------------------
 
 

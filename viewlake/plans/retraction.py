@@ -52,16 +52,25 @@ def retract_snapshots(
     touched = [r[0] for r in bad.select("snapshot_date").distinct().collect()]
     new = bad.join(read_retracted(spark, retracted_path), "file_name", "left_anti")
     new.select("file_name").write.mode("append").parquet(retracted_path)
+    return rebuild_dates(usable_files(files, retracted_path), silver_path, gold_path, touched)
 
-    left = usable_files(dated.where(on_dates(touched)), retracted_path)
-    silver = sinks.write_table(daily_silver(bronze_records(left)), run_folder(spark, "retracted_silver"))
-    before = sinks.read_silver(spark, silver_path).where(on_dates(touched)).select("video_id")
-    videos = sinks.write_table(before.unionByName(silver.select("video_id")).distinct(), run_folder(spark, "retracted_videos"))
-    sinks.write_silver(silver, silver_path)
-    filled = {r[0] for r in silver.select("snapshot_date").distinct().collect()}
-    sinks.clear_silver_dates(spark, silver_path, [d for d in touched if d not in filled])
 
-    current = current_readings(sinks.read_silver(spark, silver_path).join(videos, "video_id", "left_semi"))
+def rebuild_dates(files: DataFrame, silver_path: str, gold_path: str, dates: list) -> DataFrame:
+    """Build silver anew for a few snapshot dates, and gold for their videos.
+
+    ``files`` are all files that count.  Gold is written first, while silver
+    still tells which videos it had on these dates, so that a run that stopped
+    half-way can be repeated.  Returns the rows of ``retract_snapshots``.
+    """
+    spark = files.sparkSession
+    left = files.withColumn("snapshot_date", utc_date(epoch_from_name("file_name"))).where(on_dates(dates))
+    silver = sinks.write_table(daily_silver(bronze_records(left)), run_folder(spark, "rebuilt_silver"))
+    stored = sinks.read_silver(spark, silver_path)
+    before = stored.where(on_dates(dates)).select("video_id")
+    videos = sinks.write_table(before.unionByName(silver.select("video_id")).distinct(), run_folder(spark, "rebuilt_videos"))
+
+    others = stored.where(~F.coalesce(on_dates(dates), F.lit(False)))
+    current = current_readings(others.unionByName(silver).join(videos, "video_id", "left_semi"))
     now = gold_from_current(current).join(current.select("video_id", "snapshot_ts"), "video_id")
     gold = sinks.read_serving(spark, gold_path) if exists(spark, gold_path) else spark.createDataFrame([], schemas.GOLD)
     old, new_row = F.struct(*schemas.GOLD_COLUMNS).alias("old"), F.struct(*schemas.GOLD_COLUMNS, "snapshot_ts").alias("new")
@@ -70,12 +79,15 @@ def retract_snapshots(
     for name in SHOWN:
         same = same & F.col(f"old.{name}").eqNullSafe(F.col(f"new.{name}"))
     change = F.when(F.col("new").isNull(), "removed").when(~same | F.col("old").isNull(), "changed")
-    affected = sinks.write_table(affected.withColumn("change", change), run_folder(spark, "retracted_gold"))
+    affected = sinks.write_table(affected.withColumn("change", change), run_folder(spark, "rebuilt_gold"))
     changed = affected.where("change is not null")
     if not changed.isEmpty():
         kept = gold.join(changed.select("video_id"), "video_id", "left_anti").select(*schemas.GOLD_COLUMNS)
         rows = kept.unionByName(changed.where("new is not null").select(*[f"new.{c}" for c in schemas.GOLD_COLUMNS]))
-        sinks.write_gold(sinks.write_table(rows, run_folder(spark, "gold_after_retraction")), gold_path)
+        sinks.write_gold(sinks.write_table(rows, run_folder(spark, "gold_after_rebuild")), gold_path)
+    sinks.write_silver(silver, silver_path)
+    filled = {r[0] for r in silver.select("snapshot_date").distinct().collect()}
+    sinks.clear_dates(spark, silver_path, [d for d in dates if d not in filled])
     return changed.select(
         "video_id",
         "change",

@@ -26,13 +26,13 @@ def write_silver(df: DataFrame, path: str, max_records_per_file: int = 5_000_000
     )
 
 
-def clear_silver_dates(spark: SparkSession, path: str, dates: list) -> None:
+def clear_dates(spark: SparkSession, path: str, dates: list, schema=schemas.SILVER) -> None:
     """Replace the given date partitions with empty ones.
 
     Used when a rebuild finds no records for a date: the date must end up
     empty, and a dynamic overwrite only touches dates it writes.
     """
-    empty = spark.createDataFrame([], schemas.SILVER).drop("snapshot_date")
+    empty = spark.createDataFrame([], schema).drop("snapshot_date")
     for d in dates:
         name = "__HIVE_DEFAULT_PARTITION__" if d is None else d.isoformat()
         empty.write.mode("overwrite").parquet(f"{path}/snapshot_date={name}")
