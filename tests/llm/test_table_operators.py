@@ -20,10 +20,10 @@ def test_rules_and_model_judge_urls(spark):
     assert url_filter.filter_urls(pages.limit(0), rules).count() == 0
 
 
-def test_model_learns_from_ruled_urls(spark):
+@pytest.mark.parametrize("good, bad", [(["lake", "stone", "wood"], ["win", "bet", "pill"]), (["озеро", "лес"], ["казик", "лот"]), (["湖水", "石头"], ["赌博", "彩票"])])
+def test_model_learns_from_ruled_urls(spark, good, bad):
     rng = random.Random(1)
     name = lambda words: "".join(rng.choice(words) for _ in range(3))
-    good, bad = ["lake", "stone", "wood"], ["win", "bet", "pill"]
     urls = [f"http://{name(good)}.com/" for _ in range(200)] + [f"http://{name(bad)}.net/" for _ in range(200)]
     urls += [f"http://{name(good)}.org/" for _ in range(50)] + [f"http://{name(bad)}.org/" for _ in range(50)]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")

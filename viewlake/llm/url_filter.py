@@ -6,11 +6,11 @@ rejected addresses: an address is accepted when its mean log-likelihood
 difference per character reaches a threshold calibrated on held-out ruled
 addresses.
 
-Addresses are first reduced to a small alphabet (digits become ``0``) and
-grouped, so the work follows the distinct shapes, not the pages, and a host
-with a third of all pages costs no more than any other.  The model holds at
-most one entry per string of ``ORDER + 1`` characters of that alphabet (1.2
-million), whatever the input; this bound is why it may be broadcast.
+Equal addresses are grouped first, so a page linked very often costs no more
+than any other.  Characters of any script count as they are, apart from case.
+The model has an entry for every string of up to ``ORDER + 1`` characters met in
+the addresses, so it grows with them; it is joined by shuffle unless Spark finds
+it small enough to send along.
 """
 
 from __future__ import annotations
@@ -23,12 +23,12 @@ from pyspark.sql import functions as F
 from viewlake.llm.staging import lower_ascii, staged
 
 #: Characters of context before the one predicted.
-ORDER = 3
-#: a-z 0 . / - _ and the marks for start and end.
-ALPHABET = 33
+ORDER = 5
+#: Characters among which one never met before is an even chance.
+ALPHABET = 256
 #: Weight of the next shorter context, in characters.
 SMOOTHING = 4.0
-#: One in so many distinct shapes is held out to set the threshold.
+#: One in so many distinct addresses is held out to set the threshold.
 FOLDS = 5
 #: Width of the score bins among which the threshold is chosen.
 BIN = 0.02
@@ -66,45 +66,37 @@ def fitting_rule(host: Column, path: Column, rules: list[Rule]) -> Column:
     return found
 
 
-def shape_of(host: Column, path: Column) -> Column:
-    """Host and path in the model's alphabet."""
-    digits = F.regexp_replace(F.lower(F.concat(host, path)), "[0-9]", "0")
-    return F.regexp_replace(digits, "[^a-z0./-]", "_")
+def _grams(addresses: DataFrame) -> DataFrame:
+    """One row per character of each ``address``: it and the ``ORDER`` before it,
+    as ``gram``, with the other columns."""
+    padded = F.concat(F.lit("^" * ORDER), F.col("address"), F.lit("$"))
+    stretches = F.regexp_extract_all(padded, F.lit(rf"(?s)(?=(.{{{ORDER + 1}}}))"), F.lit(1))
+    return addresses.select(*[c for c in addresses.columns if c != "address"], F.explode(stretches).alias("gram"))
 
 
-def _grams(shapes: DataFrame) -> DataFrame:
-    """One row per character of each shape: it and the ``ORDER`` before it."""
-    padded = F.concat(F.lit("^" * ORDER), F.col("shape"), F.lit("$"))
-    return shapes.select(
-        "*",
-        F.explode(
-            F.transform(F.sequence(F.lit(1), F.length("shape") + 1), lambda i: F.substring(padded, i, F.lit(ORDER + 1)))
-        ).alias("gram"),
-    )
-
-
-def character_model(shapes: DataFrame) -> DataFrame:
+def character_model(addresses: DataFrame) -> DataFrame:
     """Log-likelihood ratio of accepted to rejected for each string seen.
 
-    ``shapes`` has ``shape, accepted, rejected`` (numbers of addresses).  The
+    ``addresses`` has ``address, accepted, rejected`` (numbers of pages).  The
     probability of a character is its count after the whole context, smoothed
     with the estimate for the context without its first character, and so on
     down to an even chance.
     """
     kinds = ("accepted", "rejected")
-    counts = staged(_grams(shapes).groupBy("gram").agg(*[F.sum(k).alias(k) for k in kinds]), "url_model")
+    counts = staged(_grams(addresses).groupBy("gram").agg(*[F.sum(k).alias(k) for k in kinds]), "url_model")
     model = None
     for size in range(1, ORDER + 2):
         level = counts.groupBy(F.right("gram", F.lit(size)).alias("gram")).agg(*[F.sum(k).alias(k) for k in kinds])
         level = level.withColumn("context", F.left("gram", F.lit(size - 1)))
         seen = level.groupBy("context").agg(*[F.sum(k).alias(f"all_{k}") for k in kinds])
-        level = level.join(F.broadcast(seen), "context")
+        level = level.join(seen, "context")
         shorter = {k: F.lit(1.0 / ALPHABET) for k in kinds}
         if model is not None:
-            level = level.withColumn("tail", F.right("gram", F.lit(size - 1))).join(F.broadcast(model), "tail")
+            level = level.withColumn("tail", F.right("gram", F.lit(size - 1))).join(model, "tail")
             shorter = {k: F.col(f"p_{k}") for k in kinds}
         chance = {k: (F.col(k) + SMOOTHING * shorter[k]) / (F.col(f"all_{k}") + SMOOTHING) for k in kinds}
-        model = level.select(F.col("gram").alias("tail"), *[chance[k].alias(f"p_{k}") for k in kinds])
+        # Stored, since the next level would otherwise work out all shorter ones again.
+        model = staged(level.select(F.col("gram").alias("tail"), *[chance[k].alias(f"p_{k}") for k in kinds]), "url_model_level")
     return model.select(F.col("tail").alias("gram"), (F.log("p_accepted") - F.log("p_rejected")).alias("ratio"))
 
 
@@ -142,26 +134,20 @@ def filter_urls(pages: DataFrame, rules: list[Rule], url: str = "url") -> DataFr
     kept = [c for c in pages.columns if c not in added]
     parts = pages.select(F.struct(*kept).alias("page"), host_of(F.col(f"`{url}`")).alias("host"), path_of(F.col(f"`{url}`")).alias("path"))
     ruled = parts.withColumn("found", fitting_rule(F.col("host"), F.col("path"), rules)).withColumn(
-        "shape", shape_of(F.col("host"), F.col("path"))
+        "address", F.lower(F.concat("host", "path"))
     )
     verdict = F.col("found.verdict")
-    shapes = staged(
-        ruled.groupBy("shape").agg(
-            F.count(F.when(verdict == "allow", 1)).alias("accepted"), F.count(F.when(verdict == "block", 1)).alias("rejected")
-        ).withColumn("held_out", F.pmod(F.xxhash64("shape"), F.lit(FOLDS)) == 0),
-        "url_shapes",
-    )
-    taught = shapes.select("shape", *[F.when(F.col("held_out"), 0).otherwise(F.col(k)).alias(k) for k in ("accepted", "rejected")])
-    model = character_model(taught)
-    scores = staged(
-        _grams(shapes)
-        .join(F.broadcast(model), "gram")
-        .groupBy("shape", "accepted", "rejected", "held_out")
-        .agg(F.avg("ratio").alias("score")),
-        "url_scores",
+    addresses = staged(
+        ruled.groupBy("address")
+        .agg(F.count(F.when(verdict == "allow", 1)).alias("accepted"), F.count(F.when(verdict == "block", 1)).alias("rejected"))
+        .withColumns({"held_out": F.pmod(F.xxhash64("address"), F.lit(FOLDS)) == 0, "row": F.monotonically_increasing_id()}),
+        "url_addresses",
     )
+    taught = addresses.select("address", *[F.when(F.col("held_out"), 0).otherwise(F.col(k)).alias(k) for k in ("accepted", "rejected")])
+    ratios = _grams(addresses.select("row", "address")).join(character_model(taught), "gram")
+    scores = staged(addresses.join(ratios.groupBy("row").agg(F.avg("ratio").alias("score")), "row"), "url_scores")
     judged = F.when(F.col("score") >= _threshold(scores), "allow").otherwise("block")
-    return ruled.join(scores.select("shape", "score"), "shape", "left").select(
+    return ruled.join(scores.select("address", "score"), "address", "left").select(
         "page.*",
         "host",
         "path",
