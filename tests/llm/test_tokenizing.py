@@ -92,6 +92,19 @@ def test_long_texts_are_cut_where_the_pattern_cuts(byte_library, monkeypatch):
         assert encoder(text) == b"".join(i.to_bytes(4, "little") for i in byte_library.encode_ordinary(text)), repr(text)
 
 
+def test_each_different_piece_is_encoded_once(byte_library):
+    rng = random.Random(5)
+    encoder = byte_pairs.ByteEncoder(byte_library._mergeable_ranks, byte_pairs.PATTERN)
+    library, lines = encoder.lines, []
+    encoder.lines = lambda text, **kw: lines.extend(text.split("\n")) or library(text, **kw)
+    signs = ["a", "é", "中", "。", "1", "²", " ", " ", "\n", "\xa0", "\x1c", "'", "'", "s", "t", "re", "ve", "ll", "d", "!", "🙂", "́", "\t"]
+    texts = ["".join(rng.choices(signs, k=rng.randint(0, 12))) for _ in range(20_000)] + [None, "It's  so\n\n's"] * 50
+    made = byte_pairs._ids_of(byte_pairs.pa.array(texts), encoder).to_pylist()
+    for text, ids in zip(texts, made):
+        assert ids == byte_library.encode_ordinary(text or ""), repr(text)
+    assert max(Counter(filter(None, lines)).values()) == 1
+
+
 def test_white_space_beyond_the_library_is_encoded():
     encoder = byte_pairs.encoder(byte_pairs.read_ranks(file_in("byte_bpe_50k.tiktoken")), byte_pairs.PATTERN)
     long, short = (encoder("a" + "\n" * n + "b") for n in (1_500_000, 1_500))
